@@ -20,12 +20,12 @@ def frequent_product_pairs(sales: DataFrame, min_support: int = 20) -> DataFrame
     frequent = support.filter(F.col("n_a") >= min_support)
     kept = lines.join(frequent.select("product_id"), "product_id", "left_semi")
     baskets = kept.groupBy("order_id").agg(F.collect_list("product_id").alias("items")).filter(F.size("items") >= 2)
-    n_orders = lines.select("order_id").distinct().count()
-    if n_orders == 0:
+    n_baskets = baskets.count()
+    if n_baskets == 0:
         return lines.sparkSession.createDataFrame([], "product_a string, product_b string, n_orders bigint, confidence_ab double")
     # FP-growth keeps itemsets with freq >= ceil(minSupport * n); aim just below the integer.
-    model = FPGrowth(itemsCol="items", minSupport=(min_support - 0.5) / n_orders, minConfidence=1.0).fit(baskets)
-    pairs = model.freqItemsets.filter(F.size("items") == 2).select(
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_support - 0.5) / n_baskets), minConfidence=1.0).fit(baskets)
+    pairs = model.freqItemsets.filter((F.size("items") == 2) & (F.col("freq") >= min_support)).select(
         F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("n_orders")
     )
     out = pairs.join(support.withColumnRenamed("product_id", "product_a"), "product_a")
