@@ -271,3 +271,56 @@ def build_mart(spark, base):
     """Shapes of the inputs and the six mart tables built in one plan."""
     _, shapes = _build_mart(read_inputs(spark, base), threshold=THRESHOLD, as_of=AS_OF)
     return shapes
+
+
+from starmart.functions.dates import as_of_literal  # noqa: E402
+from starmart.plans.refresh import refresh_tables  # noqa: E402
+from starmart.session import work_path  # noqa: E402
+from starmart.sources.csv import INPUT_SCHEMAS, read_directory  # noqa: E402
+from starmart.sources.sinks import publish_tables as _publish_tables  # noqa: E402
+from starmart.sources.sinks import read_written_csv, stage_tables as _stage_tables, write_csv  # noqa: E402
+
+# Published file of each mart table.
+MART_FILES = {name: name for name in mart.MART_TABLES}
+
+
+def stage_tables(spark, base):
+    """Stage raw CSV copies of the three inputs and count what a directory read returns."""
+    t = read_inputs(spark, base)
+    staging = work_path(spark, "staging")
+    _stage_tables(t, staging)
+    schemas = {name: df.schema for name, df in t.items()}
+    back = {name: read_written_csv(spark, f"{staging}/{name}.csv", schemas[name]) for name in t}
+    listed = read_directory(spark, staging, schemas={n: INPUT_SCHEMAS.get(n) for n in t})
+    missing = set(t) - set(listed)
+    if missing:
+        raise RuntimeError(f"staged tables not found by a directory read: {sorted(missing)}")
+    rows = [(name, back[name].count()) for name in t]
+    return spark.createDataFrame(rows, "table_name string, n_rows bigint")
+
+
+def write_csv_round_trip(spark, base):
+    """Write the fact as CSV (replacing earlier output) and read it back with its schema."""
+    fact = _fact(spark, base)
+    path = work_path(spark, "fact_csv")
+    write_csv(fact, path)
+    write_csv(fact, path)
+    return read_written_csv(spark, path, fact.schema)
+
+
+def publish_tables(spark, base):
+    """Publish the six mart tables plus one unmapped name; return counts read back."""
+    t = read_inputs(spark, base)
+    tables, _ = _build_mart(t, threshold=THRESHOLD, as_of=AS_OF)
+    out = work_path(spark, "published")
+    files = {**MART_FILES, "missing_table": "missing_table"}
+    written = _publish_tables(tables, out, files, fmt="parquet")
+    rows = [(name, spark.read.parquet(f"{out}/{files[name]}").count()) for name in written]
+    return spark.createDataFrame(rows, "table_name string, n_rows bigint")
+
+
+def refresh_mart(spark, base):
+    """Full refresh from the Parquet inputs into a fresh output folder; the row-count audit."""
+    t = read_inputs(spark, base)
+    out = work_path(spark, "mart")
+    return refresh_tables(spark, t, out, staging_dir=work_path(spark, "staging"), threshold=THRESHOLD, as_of=AS_OF)
