@@ -131,6 +131,7 @@ def lookup_join(
     *,
     hot: HotKeys | None = None,
     suffixes: tuple[str, str] = ("_x", "_y"),
+    seed: int = 29,
 ) -> DataFrame:
     """Left-join ``right`` onto ``left`` on ``key`` with null-safe equality.
 
@@ -150,9 +151,13 @@ def lookup_join(
         return joined.select(*[left[c] for c in left.columns], *[r[c] for c in right_cols])
 
     lkey = F.col(key)
-    # Left rows of a hot key are spread over its buckets by a hash of the whole row.
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salted_left = left.withColumn(SALT, F.pmod(row_hash, _bucket_count(lkey, hot)).cast("int"))
+    # Left rows of a hot key are spread over its buckets at random.  The bucket
+    # a row picks never changes the result (every bucket holds all of the key's
+    # right rows), so a recomputed task may pick differently without harm, and
+    # no left column is read just to choose a bucket.
+    salted_left = left.withColumn(
+        SALT, F.floor(F.rand(seed) * _bucket_count(lkey, hot)).cast("int")
+    )
     # Right rows of a hot key are copied once per bucket; the rest keep salt 0.
     rkey = F.col("_lookup_key")
     salted_right = r.withColumn(
