@@ -324,3 +324,8 @@ def refresh_mart(spark, base):
     t = read_inputs(spark, base)
     out = work_path(spark, "mart")
     return refresh_tables(spark, t, out, staging_dir=work_path(spark, "staging"), threshold=THRESHOLD, as_of=AS_OF)
+
+
+def discount_quantity_regression(spark, base):
+    """Least-squares line of units per line against discount, per category."""
+    return reports.discount_quantity_regression(_fact(spark, base))

@@ -425,3 +425,30 @@ def sampled_summary_by_region(lines: DataFrame, fraction: float = 0.01, seed: in
         F.count(F.lit(1)).alias("sample_lines"),
         round2(F.coalesce(F.sum(_dec("revenue")), F.lit(0).cast(MONEY)).cast("double") / fraction).alias("est_revenue"),
     )
+
+
+def discount_quantity_regression(fact: DataFrame) -> DataFrame:
+    """Per category, the least-squares line of units per line against discount.
+
+    Built from mergeable moments (covariance, variance, correlation), so one
+    partial aggregate per task; slope, intercept and r2 are null when every
+    discount in the category is the same.
+    """
+    rows = fact.filter(F.col("category").isNotNull() & F.col("discount").isNotNull() & (F.col("quantity") > 0))
+    d, q = F.col("discount"), F.col("quantity").cast("double")
+    agg = rows.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.covar_pop(d, q).alias("cov"),
+        F.var_pop(d).alias("var_d"),
+        F.avg(d).alias("mean_d"),
+        F.avg(q).alias("mean_q"),
+        F.corr(d, q).alias("r"),
+    )
+    slope = F.when(F.col("var_d") > 0, F.col("cov") / F.col("var_d"))
+    return agg.select(
+        "category",
+        "n_lines",
+        slope.alias("slope"),
+        (F.col("mean_q") - slope * F.col("mean_d")).alias("intercept"),
+        F.when(F.col("var_d") > 0, F.col("r") * F.col("r")).alias("r2"),
+    )
