@@ -17,7 +17,46 @@ def read_parquet_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def _parse_bytes(text: str, default: int) -> int:
+    units = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = (text or "").strip().lower().rstrip("b")
+    try:
+        if t and t[-1] in units:
+            return int(float(t[:-1]) * units[t[-1]])
+        return int(t)
+    except ValueError:
+        return default
+
+
+def rebalance_small(df: DataFrame) -> DataFrame:
+    """Spread a small scan over all cores when its files give fewer tasks than cores.
+
+    A file written as one row group is read by one task however many cores
+    there are.  When the whole input is smaller than one split per core, a
+    round-robin repartition costs at most that much shuffle and lets every core
+    work.  Larger inputs already have enough splits and pass through unchanged.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = _parse_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"), 128 << 20)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= cores * split:
+        return df
+    if df.rdd.getNumPartitions() >= cores and size >= split:
+        return df
+    # Round-robin names no column, so the scan below still reads only the
+    # columns the query needs.
+    return df.repartition(cores)
+
+
 def read_inputs(spark: SparkSession, base: str, files: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """The three raw inputs (sales, customers, products) from ``base``."""
+    """The three raw inputs (sales, customers, products) from ``base``.
+
+    The order lines, by far the largest input, are rebalanced when small (see
+    :func:`rebalance_small`).
+    """
     files = {**INPUT_FILES, **(files or {})}
-    return {name: read_parquet_table(spark, base, f) for name, f in files.items()}
+    tables = {name: read_parquet_table(spark, base, f) for name, f in files.items()}
+    if "sales" in tables:
+        tables["sales"] = rebalance_small(tables["sales"])
+    return tables

@@ -103,6 +103,32 @@ def find_hot_keys(
     return result
 
 
+def _size_bytes(text: str | None, default: int) -> int:
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    t = (text or "").strip().lower().rstrip("b")
+    try:
+        return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(t)
+    except (ValueError, IndexError):
+        return default
+
+
+def may_hold_hot_keys(df: DataFrame) -> bool:
+    """Whether the input is big enough for one key's rows to overload a task.
+
+    A key is a problem once its rows exceed the skewed-partition threshold of
+    adaptive execution (``spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes``).
+    The optimizer's size estimate (file sizes, compressed) is scaled by 4 for
+    the decoded rows; an input below that can be joined without salting.
+    """
+    conf = df.sparkSession.conf
+    threshold = _size_bytes(conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB"), 256 << 20)
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return True
+    return size * 4 >= threshold
+
+
 def _bucket_count(key: Column, hot: HotKeys) -> Column:
     expr = F.lit(1)
     if hot.buckets:

@@ -18,7 +18,7 @@ from starmart.functions.dates import as_of_literal, calendar_parts, parse_timest
 from starmart.functions.flags import high_discount, is_active
 from starmart.functions.numeric import nan_to_null, round2, safe_ratio
 from starmart.operators.aggregate import Measure, sort_summary, summarize
-from starmart.operators.joins import HotKeys, find_hot_keys, lookup_join
+from starmart.operators.joins import HotKeys, find_hot_keys, lookup_join, may_hold_hot_keys
 
 DEFAULT_THRESHOLD = 0.25
 DATE_COLUMNS = ("order_date", "join_date", "launch_date")
@@ -173,7 +173,8 @@ def fact_orders(
     c = parse_dates(customers)
     p = active_products(parse_dates(products), drop_inactive)
     if hot_keys is None:
-        hot_keys = find_hot_keys(s, [customer_key, product_key]) if detect_skew else {}
+        big = detect_skew and may_hold_hot_keys(s)
+        hot_keys = find_hot_keys(s, [customer_key, product_key]) if big else {}
     fact = lookup_join(s, c, customer_key, hot=hot_keys.get(customer_key))
     fact = lookup_join(fact, p, product_key, hot=hot_keys.get(product_key))
     return add_measures(fact, threshold)

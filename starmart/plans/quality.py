@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import is_bad_date_text
 from starmart.functions.flags import is_bad_flag_text
-from starmart.operators.joins import find_hot_keys, lookup_join
+from starmart.operators.joins import find_hot_keys, lookup_join, may_hold_hot_keys
 
 SALES_COLUMNS = (
     "order_id",
@@ -34,9 +34,9 @@ def orphan_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     """
     cust_ids = customers.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn("_c", F.lit(True))
     prod_ids = products.filter(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn("_p", F.lit(True))
-    hot = find_hot_keys(sales, ["customer_id", "product_id"])
-    joined = lookup_join(sales, cust_ids, "customer_id", hot=hot["customer_id"])
-    joined = lookup_join(joined, prod_ids, "product_id", hot=hot["product_id"])
+    hot = find_hot_keys(sales, ["customer_id", "product_id"]) if may_hold_hot_keys(sales) else {}
+    joined = lookup_join(sales, cust_ids, "customer_id", hot=hot.get("customer_id"))
+    joined = lookup_join(joined, prod_ids, "product_id", hot=hot.get("product_id"))
     flagged = joined.withColumns(
         {
             "missing_customer": F.col("customer_id").isNotNull() & F.col("_c").isNull(),
