@@ -329,3 +329,29 @@ def refresh_mart(spark, base):
 def discount_quantity_regression(spark, base):
     """Least-squares line of units per line against discount, per category."""
     return reports.discount_quantity_regression(_fact(spark, base))
+
+
+from starmart.plans import models  # noqa: E402
+
+
+def customer_kmeans_segments(spark, base):
+    """Behavioural customer segments from k-means over RFM and discount features."""
+    t = read_inputs(spark, base)
+    return models.customer_kmeans_segments(priced_lines(t["sales"]), t["customers"])
+
+
+def product_recommendations(spark, base):
+    """Ten unbought active products per customer from implicit-feedback ALS."""
+    t = read_inputs(spark, base)
+    return models.product_recommendations(priced_lines(t["sales"]), t["products"])
+
+
+def monthly_revenue_forecast(spark, base):
+    """Six-month revenue forecast per region from monthly history."""
+    return models.monthly_revenue_forecast(_fact(spark, base), 6)
+
+
+def segment_classifier(spark, base):
+    """Predicted segment for customers whose segment is missing."""
+    t = read_inputs(spark, base)
+    return models.segment_classifier(priced_lines(t["sales"]), t["customers"])
