@@ -11,6 +11,7 @@ summary needs.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,11 +100,13 @@ def refresh_tables(
     as_of=None,
     fmt: str = "parquet",
     drop_inactive: bool = True,
+    max_concurrent_writes: int = 4,
 ) -> DataFrame:
     """Rebuild and publish the mart from already-read inputs; return the row-count audit.
 
-    Order of work: validate (schemas only), refuse overlapping paths, stage raw
-    copies, write the fact, then dimensions, then summaries from the written fact.
+    Order of work: validate (schemas only), refuse overlapping paths; then stage
+    raw copies while writing the fact; then dimensions and summaries, the
+    summaries read from the written fact.
     """
     validate_inputs(tables)
     outputs = [output_dir] + ([staging_dir] if staging_dir else [])
@@ -111,26 +114,28 @@ def refresh_tables(
     as_of_col = as_of_literal(as_of)
     base = output_dir.rstrip("/")
     inputs = {n: tables[n] for n in INPUT_NAMES}
-    if staging_dir:
-        stage_tables(inputs, staging_dir)
-
     sales, customers, products = (inputs[n] for n in INPUT_NAMES)
     fact = fact_orders(sales, customers, products, threshold=threshold, drop_inactive=drop_inactive)
     fact_schema = fact.schema
-    write_table(fact, f"{base}/fact_orders", fmt)
-    published_fact = read_table(spark, f"{base}/fact_orders", fact_schema, fmt)
 
-    built = {
-        "dim_customers": dim_customers(customers, as_of_col),
-        "dim_products": dim_products(products, drop_inactive=drop_inactive),
-        "summary_by_region": summary_by_region(published_fact),
-        "summary_by_product": summary_by_product(published_fact),
-        "summary_by_rep": summary_by_rep(published_fact),
-    }
-    schemas = {"fact_orders": fact_schema}
-    for name, df in built.items():
-        schemas[name] = df.schema
-        write_table(df, f"{base}/{name}", fmt)
+    # Independent writes run as concurrent Spark jobs; each table is replaced whole.
+    with ThreadPoolExecutor(max_workers=max_concurrent_writes) as pool:
+        pending = [pool.submit(write_table, fact, f"{base}/fact_orders", fmt)]
+        if staging_dir:
+            pending += [pool.submit(stage_tables, {n: df}, staging_dir) for n, df in inputs.items()]
+        for f in pending:
+            f.result()
+        published_fact = read_table(spark, f"{base}/fact_orders", fact_schema, fmt)
+        built = {
+            "dim_customers": dim_customers(customers, as_of_col),
+            "dim_products": dim_products(products, drop_inactive=drop_inactive),
+            "summary_by_region": summary_by_region(published_fact),
+            "summary_by_product": summary_by_product(published_fact),
+            "summary_by_rep": summary_by_rep(published_fact),
+        }
+        schemas = {"fact_orders": fact_schema, **{name: df.schema for name, df in built.items()}}
+        for f in [pool.submit(write_table, df, f"{base}/{name}", fmt) for name, df in built.items()]:
+            f.result()
 
     counts = []
     for name, df in inputs.items():
