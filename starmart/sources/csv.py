@@ -304,3 +304,60 @@ def read_objects(
 def read_tables(spark: SparkSession, names: Sequence[str]) -> dict[str, DataFrame]:
     """Catalog tables, each named by the last part of its name; native types kept."""
     return {n.split(".")[-1]: spark.read.table(n) for n in names}
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The file itself, or the data files inside a part-file folder (hidden files skipped)."""
+    fs, p = _fs_and_path(spark, path)
+    status = fs.getFileStatus(p)
+    if not status.isDirectory():
+        return [str(status.getPath().toString())]
+    return sorted(
+        str(s.getPath().toString())
+        for s in fs.listStatus(p)
+        if not s.isDirectory() and not s.getPath().getName().startswith((".", "_"))
+    )
+
+
+def csv_header(spark: SparkSession, path: str, max_lines: int = 1000) -> list[str]:
+    """Column names from the first record of a CSV table, reading only its first lines."""
+    import csv as _csv
+    import io as _io
+
+    files = data_files(spark, path)
+    if not files:
+        return []
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs_and_path(spark, files[0])
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        lines = []
+        while len(lines) < max_lines:
+            line = reader.readLine()
+            if line is None:
+                break
+            lines.append(line)
+            if "\n".join(lines).count('"') % 2 == 0:
+                break
+    finally:
+        reader.close()
+    if not lines:
+        return []
+    text = "\n".join(lines)
+    if text.startswith("\ufeff"):
+        text = text[1:]
+    return next(_csv.reader(_io.StringIO(text)), [])
+
+
+def record_counts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Data records (header excluded, quoted newlines inside a record) per file, in one scan."""
+    one_col = T.StructType([T.StructField("_c0", T.StringType())])
+    df = _reader(spark).schema(one_col).csv(list(paths))
+    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("n_rows"))
