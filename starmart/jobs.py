@@ -12,8 +12,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.io import read_inputs
-from starmart.plans import mart
+from starmart.functions.flags import is_active as _is_active
+from starmart.io import INPUT_FILES, read_inputs, read_parquet_table
+from starmart.operators.audit import column_widths as _column_widths
+from starmart.operators.audit import filter_audit as _filter_audit
+from starmart.operators.audit import table_shapes as _table_shapes
+from starmart.plans import baskets, identity, mart, models, quality, reports, sketches
+from starmart.plans.lines import priced_lines
+from starmart.plans.refresh import build_mart as _build_mart
+from starmart.plans.refresh import refresh_tables
+from starmart.session import work_path
+from starmart.sources.csv import INPUT_SCHEMAS, read_directory
+from starmart.sources.sinks import publish_tables as _publish_tables
+from starmart.sources.sinks import read_written_csv, write_csv
+from starmart.sources.sinks import stage_tables as _stage_tables
 
 THRESHOLD = 0.25
 AS_OF = dt.datetime(2026, 1, 1)
@@ -54,16 +66,6 @@ def summary_by_rep(spark: SparkSession, base: str) -> DataFrame:
     return mart.summary_by_rep(_fact(spark, base))
 
 
-from starmart.functions.flags import is_active as _is_active  # noqa: E402
-from starmart.operators.audit import column_widths as _column_widths  # noqa: E402
-from starmart.operators.audit import filter_audit as _filter_audit  # noqa: E402
-from starmart.operators.audit import table_shapes as _table_shapes  # noqa: E402
-from starmart.plans import baskets, identity, quality, reports, sketches  # noqa: E402
-from starmart.plans.lines import priced_lines  # noqa: E402
-from starmart.plans.refresh import build_mart as _build_mart  # noqa: E402
-from starmart.io import INPUT_FILES, read_parquet_table  # noqa: E402
-
-
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     return priced_lines(read_inputs(spark, base)["sales"])
 
@@ -273,13 +275,6 @@ def build_mart(spark, base):
     return shapes
 
 
-from starmart.functions.dates import as_of_literal  # noqa: E402
-from starmart.plans.refresh import refresh_tables  # noqa: E402
-from starmart.session import work_path  # noqa: E402
-from starmart.sources.csv import INPUT_SCHEMAS, read_directory  # noqa: E402
-from starmart.sources.sinks import publish_tables as _publish_tables  # noqa: E402
-from starmart.sources.sinks import read_written_csv, stage_tables as _stage_tables, write_csv  # noqa: E402
-
 # Published file of each mart table.
 MART_FILES = {name: name for name in mart.MART_TABLES}
 
@@ -331,9 +326,6 @@ def discount_quantity_regression(spark, base):
     return reports.discount_quantity_regression(_fact(spark, base))
 
 
-from starmart.plans import models  # noqa: E402
-
-
 def customer_kmeans_segments(spark, base):
     """Behavioural customer segments from k-means over RFM and discount features."""
     t = read_inputs(spark, base)

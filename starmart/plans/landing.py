@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.plans.mart import REQUIRED_COLUMNS, DEFAULT_THRESHOLD
 from starmart.plans.refresh import refresh_tables

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each query returns.
 
 Each ``<name>.sql`` file runs over views named after the raw tables
 (``order_feed``, ``customer_master``, ``product_catalog``).  A first line
@@ -17,7 +17,7 @@ def _read(name: str) -> str:
     return (_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The complete SQL text for a query, with the shared CTEs it uses."""
     body = _read(name)
     first = body.splitlines()[0] if body else ""
@@ -35,6 +35,6 @@ def reference_sql(name: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + rest
 
 
-def reference_queries() -> dict[str, str]:
-    """Every query that has reference SQL, by name."""
-    return {p.stem: reference_sql(p.stem) for p in sorted(_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+def expected_queries() -> dict[str, str]:
+    """Every query that has expected-result SQL, by name."""
+    return {p.stem: expected_sql(p.stem) for p in sorted(_DIR.glob("*.sql")) if not p.stem.startswith("_")}
