@@ -5,9 +5,14 @@ from starmart.functions.dates import (
     calendar_parts,
     first_of_month,
     is_bad_date_text,
+    order_month,
+    order_month_name,
+    order_quarter,
+    order_year,
     parse_timestamp,
     tenure_days,
 )
+from starmart.functions.measures import cost, gross_profit, list_margin, profit_margin, revenue
 from starmart.functions.flags import high_discount, is_active, is_bad_flag_text
 from starmart.functions.numeric import (
     decimal_round2,
@@ -22,6 +27,15 @@ from starmart.functions.numeric import (
 __all__ = [
     "as_of_literal",
     "calendar_parts",
+    "cost",
+    "gross_profit",
+    "list_margin",
+    "order_month",
+    "order_month_name",
+    "order_quarter",
+    "order_year",
+    "profit_margin",
+    "revenue",
     "decimal_round2",
     "exact_mean",
     "exact_sum",

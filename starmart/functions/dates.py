@@ -22,9 +22,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(c: Column | str) -> Column:
-    """Text to TIMESTAMP_NTZ; null unless the text is an ISO day with optional time."""
+def parse_timestamp(c: Column | str, fmt: str | None = None) -> Column:
+    """Text to TIMESTAMP_NTZ; null unless the text is an ISO day with optional time.
+
+    With ``fmt`` (a Spark datetime pattern such as ``MM/dd/yyyy``), text in that
+    layout is parsed instead; anything else is null.
+    """
     c = _col(c)
+    if fmt is not None:
+        return F.to_timestamp_ntz(F.date_format(F.try_to_timestamp(c, F.lit(fmt)), "yyyy-MM-dd HH:mm:ss.SSSSSS"))
     return F.when(c.rlike(ISO_DAY_PATTERN), c.try_cast("timestamp_ntz"))
 
 
@@ -47,8 +53,13 @@ def as_of_literal(as_of: dt.datetime | dt.date | str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def tenure_days(c: Column | str, as_of: Column) -> Column:
-    """Whole days from ``c`` to ``as_of``, floored (a time 18 hours ahead gives -1)."""
+def tenure_days(c: Column | str, as_of: Column | None = None) -> Column:
+    """Whole days from ``c`` to ``as_of``, floored (a time 18 hours ahead gives -1).
+
+    ``as_of`` defaults to the current instant, fixed when the plan is built.
+    """
+    if as_of is None:
+        as_of = as_of_literal(None)
     micros = F.timestamp_diff("MICROSECOND", _col(c), as_of)
     return F.floor(micros / F.lit(float(MICROS_PER_DAY))).cast("bigint")
 
@@ -58,12 +69,31 @@ def first_of_month(c: Column | str) -> Column:
     return F.trunc(F.to_date(_col(c)), "month")
 
 
+def order_year(c: Column | str) -> Column:
+    """Calendar year."""
+    return F.year(_col(c))
+
+
+def order_month(c: Column | str) -> Column:
+    """Month, 1-12."""
+    return F.month(_col(c))
+
+
+def order_month_name(c: Column | str) -> Column:
+    """Full English month name."""
+    return F.date_format(_col(c), "MMMM")
+
+
+def order_quarter(c: Column | str) -> Column:
+    """Calendar quarter, 1-4."""
+    return F.quarter(_col(c))
+
+
 def calendar_parts(c: Column | str) -> dict[str, Column]:
     """Year, month, English month name and quarter of a timestamp."""
-    c = _col(c)
     return {
-        "order_year": F.year(c),
-        "order_month": F.month(c),
-        "order_month_name": F.date_format(c, "MMMM"),
-        "order_quarter": F.quarter(c),
+        "order_year": order_year(c),
+        "order_month": order_month(c),
+        "order_month_name": order_month_name(c),
+        "order_quarter": order_quarter(c),
     }

@@ -347,3 +347,26 @@ def segment_classifier(spark, base):
     """Predicted segment for customers whose segment is missing."""
     t = read_inputs(spark, base)
     return models.segment_classifier(priced_lines(t["sales"]), t["customers"])
+
+
+def parse_dates(spark, base):
+    """Order lines with ``order_date`` parsed to a zone-less timestamp (bad text is null)."""
+    return mart.parse_dates(read_inputs(spark, base)["sales"])
+
+
+def active_products(spark, base):
+    """Catalogue records whose activity flag reads TRUE."""
+    return mart.active_products(read_inputs(spark, base)["products"])
+
+
+def join_customers(spark, base):
+    """Cleaned order lines left-joined to the parsed customer master."""
+    t = read_inputs(spark, base)
+    return mart.join_customers(mart.clean_sales(t["sales"]), mart.parse_dates(t["customers"]))
+
+
+def join_products(spark, base):
+    """Order lines with customer and active product attributes, before measures."""
+    t = read_inputs(spark, base)
+    lines = mart.join_customers(mart.clean_sales(t["sales"]), mart.parse_dates(t["customers"]))
+    return mart.join_products(lines, mart.active_products(mart.parse_dates(t["products"])))

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import revenue
 from starmart.functions.numeric import round2
 from starmart.plans.mart import clean_sales
 
 
 def line_revenue() -> Column:
     """Fact-style revenue of a cleaned sales row, rounded to two places."""
-    return round2(F.col("quantity") * F.col("unit_price") * (F.lit(1) - F.col("discount")))
+    return round2(revenue())
 
 
 def priced_lines(sales: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from starmart.functions.dates import as_of_literal, calendar_parts, parse_timestamp, tenure_days
 from starmart.functions.flags import high_discount, is_active
-from starmart.functions.numeric import nan_to_null, round2, safe_ratio
+from starmart.functions.measures import cost, gross_profit, list_margin, profit_margin, revenue
+from starmart.functions.numeric import nan_to_null, round2
 from starmart.operators.aggregate import Measure, sort_summary, summarize
 from starmart.operators.joins import HotKeys, find_hot_keys, lookup_join, may_hold_hot_keys
 
@@ -88,18 +89,19 @@ def validate_inputs(
         raise MissingInputError(f"missing input: {text}")
 
 
-def parse_dates(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
+def parse_dates(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS, fmt: str | None = None) -> DataFrame:
     """Turn each listed date column the table has into TIMESTAMP_NTZ.
 
-    Text must be ``yyyy-MM-dd`` with optional `` HH:mm:ss``; other text becomes
-    null.  Date or timestamp columns (typed catalog tables) are converted as is.
+    Text must be ``yyyy-MM-dd`` with optional `` HH:mm:ss`` (or match ``fmt``
+    when given); other text becomes null.  Date or timestamp columns (typed
+    catalog tables) are converted as is.
     """
     out = {}
     for field in df.schema.fields:
         if field.name not in columns:
             continue
         if isinstance(field.dataType, T.StringType):
-            out[field.name] = parse_timestamp(F.col(field.name))
+            out[field.name] = parse_timestamp(F.col(field.name), fmt)
         elif isinstance(field.dataType, T.TimestampNTZType):
             continue
         elif isinstance(field.dataType, T.TimestampType):
@@ -133,21 +135,33 @@ def add_measures(fact: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataF
     Profit and margin come from unrounded revenue and cost; all four money
     columns are rounded to two places afterwards.
     """
-    revenue = F.col("quantity") * F.col("unit_price") * (F.lit(1) - F.col("discount"))
-    cost = F.col("quantity") * F.col("cost_price")
-    profit = revenue - cost
-    margin = safe_ratio(profit, revenue) * 100
+    rev, cst = revenue(), cost()
+    profit = gross_profit(rev, cst)
     cols = {
-        "revenue": round2(revenue),
-        "cost": round2(cost),
+        "revenue": round2(rev),
+        "cost": round2(cst),
         "gross_profit": round2(profit),
-        "profit_margin_pct": round2(margin),
+        "profit_margin_pct": round2(profit_margin(profit, rev)),
         "high_discount": high_discount(F.col("discount"), threshold),
     }
     cols.update(calendar_parts(F.col("order_date")))
     return fact.withColumns(cols)
 
 
+def join_customers(
+    sales: DataFrame, customers: DataFrame, key: str = "customer_id", hot: HotKeys | None = None
+) -> DataFrame:
+    """Left-join cleaned sales to parsed customers on ``key`` (null-safe, skew-aware)."""
+    return lookup_join(sales, customers, key, hot=hot)
+
+
+def join_products(
+    lines: DataFrame, products: DataFrame, key: str = "product_id", hot: HotKeys | None = None
+) -> DataFrame:
+    """Left-join lines to the already filtered, parsed products on ``key``."""
+    return lookup_join(lines, products, key, hot=hot)
+
+
 def fact_orders(
     sales: DataFrame,
     customers: DataFrame,
@@ -175,8 +189,8 @@ def fact_orders(
     if hot_keys is None:
         big = detect_skew and may_hold_hot_keys(s)
         hot_keys = find_hot_keys(s, [customer_key, product_key]) if big else {}
-    fact = lookup_join(s, c, customer_key, hot=hot_keys.get(customer_key))
-    fact = lookup_join(fact, p, product_key, hot=hot_keys.get(product_key))
+    fact = join_customers(s, c, customer_key, hot=hot_keys.get(customer_key))
+    fact = join_products(fact, p, product_key, hot=hot_keys.get(product_key))
     return add_measures(fact, threshold)
 
 
@@ -195,8 +209,7 @@ def dim_products(products: DataFrame, *, drop_inactive: bool = True) -> DataFram
     """Active catalogue records with parsed ``launch_date`` and ``margin_pct``."""
     validate_inputs({"products": products}, {"products": REQUIRED_COLUMNS["products"]})
     df = active_products(parse_dates(products), drop_inactive)
-    margin = safe_ratio(F.col("list_price") - F.col("cost_price"), F.col("list_price")) * 100
-    return df.withColumn("margin_pct", round2(margin))
+    return df.withColumn("margin_pct", round2(list_margin()))
 
 
 def summary_by_region(fact: DataFrame) -> DataFrame:

@@ -41,3 +41,9 @@ def test_active_flag_is_exact_upper_text(spark):
 def test_high_discount_false_for_missing(spark):
     df = spark.createDataFrame([(0.25,), (0.3,), (None,)], "d double")
     assert [r[0] for r in df.select(high_discount("d", 0.25)).collect()] == [False, True, False]
+
+
+def test_parse_timestamp_with_explicit_format(spark):
+    df = spark.createDataFrame([("03/15/2023",), ("2023-03-15",), ("02/30/2023",)], "s string")
+    got = [r[0] for r in df.select(parse_timestamp("s", "MM/dd/yyyy")).collect()]
+    assert got == [dt.datetime(2023, 3, 15), None, None]

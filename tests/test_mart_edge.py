@@ -110,3 +110,27 @@ def test_build_mart_is_repeatable(inputs):
     rows = sorted(tuple(r) for r in a.collect())
     assert rows == sorted(tuple(r) for r in b.collect())
     assert dict((r[0], r[2]) for r in rows)["fact_orders"] == 25
+
+
+def test_summaries_do_not_depend_on_partitioning(spark, data_dir):
+    import os
+
+    from starmart.io import read_parquet_table
+
+    base = os.path.join(data_dir, "odd")
+    sales = read_parquet_table(spark, base, "order_feed")
+    customers = read_parquet_table(spark, base, "customer_master")
+    products = read_parquet_table(spark, base, "product_catalog")
+    results = []
+    for parts in (1, 7):
+        fact = mart.fact_orders(sales.repartition(parts), customers, products)
+        results.append(
+            [
+                [tuple(r) for r in mart.summary_by_region(fact).collect()],
+                [tuple(r) for r in mart.summary_by_product(fact).collect()],
+                [tuple(r) for r in mart.summary_by_rep(fact).collect()],
+            ]
+        )
+    assert results[0] == results[1]
+    region = results[0][0]
+    assert region == sorted(region, key=lambda r: (r[0], r[1], r[2]))
