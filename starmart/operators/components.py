@@ -34,8 +34,7 @@ def connected_components(edges: DataFrame, node: str, attribute: str, nodes: Dat
             .select("n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"), (F.col("nl") < F.col("label")).alias("changed"))
             .checkpoint()
         )
-        changed = updated.filter(F.col("changed")).limit(1).count()
         labels = updated.select("n", "label")
-        if changed == 0:
+        if updated.filter(F.col("changed")).isEmpty():
             break
     return labels.select(F.col("n").alias(node), F.col("label"))

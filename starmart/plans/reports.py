@@ -103,7 +103,8 @@ def top_customers_by_revenue(lines: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` customers with the most revenue and their share of all revenue."""
     known = lines.filter(F.col("customer_id").isNotNull())
     per_customer = known.groupBy("customer_id").agg(F.coalesce(F.sum(_dec("revenue")), F.lit(0).cast(MONEY)).alias("rev"))
-    total = known.agg(F.sum(_dec("revenue")).cast("double").alias("t")).scalar()
+    # The grand total comes from the per-customer totals, not a second pass over the lines.
+    total = per_customer.agg(F.sum("rev").cast("double").alias("t")).scalar()
     top = per_customer.orderBy(F.col("rev").desc(), F.col("customer_id").asc()).limit(n)
     w = Window.orderBy(F.col("rev").desc(), F.col("customer_id").asc())
     return top.select(
