@@ -44,3 +44,21 @@ def test_clashing_columns_get_suffixes(spark):
     left = spark.createDataFrame([(1, "x")], "k int, name string")
     right = spark.createDataFrame([(1, "y")], "k int, name string")
     assert lookup_join(left, right, "k").columns == ["k", "name_x", "name_y"]
+
+
+def test_fact_with_forced_salting_equals_plain_fact(spark, data_dir):
+    import os
+
+    import oracle
+    from starmart.io import read_parquet_table
+    from starmart.plans import mart
+
+    base = os.path.join(data_dir, "odd")
+    sales = read_parquet_table(spark, base, "order_feed")
+    customers = read_parquet_table(spark, base, "customer_master")
+    products = read_parquet_table(spark, base, "product_catalog")
+    hot = find_hot_keys(sales, ["customer_id", "product_id"], fraction=1.0, min_share=0.005)
+    assert hot["customer_id"].buckets and hot["product_id"].buckets
+    salted = mart.fact_orders(sales, customers, products, hot_keys=hot)
+    plain = mart.fact_orders(sales, customers, products, detect_skew=False)
+    assert Counter(oracle.rows_of_spark(salted)) == Counter(oracle.rows_of_spark(plain))
