@@ -37,12 +37,17 @@ def rebalance_small(df: DataFrame) -> DataFrame:
     work.  Larger inputs already have enough splits and pass through unchanged.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Without plan statistics (for example on a remote session) leave the scan as it is.
+        return df
     split = _parse_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"), 128 << 20)
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size >= cores * split:
         return df
-    if df.rdd.getNumPartitions() >= cores and size >= split:
+    if parts >= cores and size >= split:
         return df
     # Round-robin names no column, so the scan below still reads only the
     # columns the query needs.
