@@ -1,11 +1,13 @@
 """Connected components of a bipartite id-attribute graph by min-label propagation.
 
 Each id starts labelled with itself.  Every round, each attribute takes the
-smallest label of its ids and each id the smallest label of its attributes.
-The loop stops when no label changes, so the result is exact for any graph;
-rounds grow with the graph's diameter, not its size.  Each round is two
-aggregations and two joins; the label table is checkpointed every round so the
-plan does not grow.
+smallest label of its ids, each id the smallest label of its attributes, and
+then each id takes its label's own label (a shortcut that halves label chains,
+so rounds grow roughly with the logarithm of the longest chain rather than its
+length).  Labels only ever move to smaller ids of the same component, and the
+loop stops when no label changes, so the result is exact for any graph.  Each
+round is a few aggregations and joins; the label table is checkpointed every
+round so the plan does not grow.
 """
 
 from __future__ import annotations
@@ -29,12 +31,17 @@ def connected_components(edges: DataFrame, node: str, attribute: str, nodes: Dat
     while True:
         attr_label = e.join(labels, "n").groupBy("a").agg(F.min("label").alias("al"))
         node_best = e.join(attr_label, "a").groupBy("n").agg(F.min("al").alias("nl"))
-        updated = (
-            labels.join(node_best, "n", "left")
-            .select("n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"), (F.col("nl") < F.col("label")).alias("changed"))
+        spread = labels.join(node_best, "n", "left").select(
+            "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+        )
+        of_label = spread.select(F.col("n").alias("label"), F.col("label").alias("l2"))
+        jumped = (
+            spread.join(of_label, "label", "left")
+            .select("n", F.least(F.col("label"), F.coalesce(F.col("l2"), F.col("label"))).alias("label"))
             .checkpoint()
         )
-        labels = updated.select("n", "label")
-        if updated.filter(F.col("changed")).isEmpty():
+        moved = jumped.alias("new").join(labels.alias("old"), "n").filter(F.col("new.label") != F.col("old.label"))
+        labels = jumped
+        if moved.isEmpty():
             break
     return labels.select(F.col("n").alias(node), F.col("label"))

@@ -44,3 +44,12 @@ def test_components_match_union_find(spark):
         spark.createDataFrame(edges, "n string, a string"), "n", "a", nodes=spark.createDataFrame([(n,) for n in nodes], "n string")
     )
     assert {r.n: r.label for r in got.collect()} == expected
+
+
+def test_components_of_a_long_chain(spark):
+    # Invented chain: id i shares address i with id i+1, so one component of 64 ids.
+    n = 64
+    ids = [f"n{i:03d}" for i in range(n)]
+    edges = [(ids[i], f"a{i}") for i in range(n - 1)] + [(ids[i + 1], f"a{i}") for i in range(n - 1)]
+    got = connected_components(spark.createDataFrame(edges, "n string, a string"), "n", "a")
+    assert {r.n: r.label for r in got.collect()} == {i: ids[0] for i in ids}
