@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # File names of the three raw inputs inside a warehouse folder.
 INPUT_FILES = {
@@ -28,13 +29,17 @@ def _parse_bytes(text: str, default: int) -> int:
         return default
 
 
-def rebalance_small(df: DataFrame) -> DataFrame:
+def rebalance_small(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Spread a small scan over all cores when its files give fewer tasks than cores.
 
     A file written as one row group is read by one task however many cores
     there are.  When the whole input is smaller than one split per core, a
-    round-robin repartition costs at most that much shuffle and lets every core
-    work.  Larger inputs already have enough splits and pass through unchanged.
+    repartition costs at most that much shuffle and lets every core work.
+    Larger inputs already have enough splits and pass through unchanged.
+
+    With ``keys`` (columns every consumer reads anyway, such as join keys) rows
+    are hash-partitioned on them, which needs no local sort; otherwise
+    round-robin, which names no column so column pruning is unaffected.
     """
     spark = df.sparkSession
     try:
@@ -49,8 +54,8 @@ def rebalance_small(df: DataFrame) -> DataFrame:
         return df
     if parts >= cores and size >= split:
         return df
-    # Round-robin names no column, so the scan below still reads only the
-    # columns the query needs.
+    if keys and all(k in df.columns for k in keys):
+        return df.repartition(cores, F.xxhash64(*[F.col(k) for k in keys]))
     return df.repartition(cores)
 
 
@@ -58,10 +63,13 @@ def read_inputs(spark: SparkSession, base: str, files: dict[str, str] | None = N
     """The three raw inputs (sales, customers, products) from ``base``.
 
     The order lines, by far the largest input, are rebalanced when small (see
-    :func:`rebalance_small`).
+    :func:`rebalance_small`).  Jobs whose result depends on row order within a
+    task (seeded sampling) read the table directly instead.
     """
     files = {**INPUT_FILES, **(files or {})}
     tables = {name: read_parquet_table(spark, base, f) for name, f in files.items()}
     if "sales" in tables:
-        tables["sales"] = rebalance_small(tables["sales"])
+        # The fact joins on both ids, so hashing the pair reads nothing extra
+        # and spreads one large account over many tasks.
+        tables["sales"] = rebalance_small(tables["sales"], ("customer_id", "product_id"))
     return tables

@@ -245,8 +245,13 @@ def approx_top_customers(spark, base):
 
 
 def sampled_summary_by_region(spark, base):
-    """Yearly revenue per region estimated from a 1% sample."""
-    return reports.sampled_summary_by_region(_lines(spark, base), 0.01, 42)
+    """Yearly revenue per region estimated from a 1% sample.
+
+    The sample is drawn straight from the scan, whose row order is fixed, so a
+    rerun keeps the same rows.
+    """
+    sales = read_parquet_table(spark, base, INPUT_FILES["sales"])
+    return reports.sampled_summary_by_region(priced_lines(sales), 0.01, 42)
 
 
 def filter_audit(spark, base):
