@@ -17,6 +17,11 @@ def _read(name: str) -> str:
     return (_DIR / f"{name}.sql").read_text()
 
 
+def cte(name: str) -> str:
+    """The text of a shared CTE (``lines`` or ``fact``), without ``WITH``."""
+    return _read(f"_{name}").strip()
+
+
 def expected_sql(name: str) -> str:
     """The complete SQL text for a query, with the shared CTEs it uses."""
     body = _read(name)
