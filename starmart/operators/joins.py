@@ -51,17 +51,39 @@ def _shuffle_partitions(df: DataFrame) -> int:
         return 200
 
 
+def _estimated_rows(df: DataFrame) -> int | None:
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        if stats.rowCount().isDefined():
+            return int(str(stats.rowCount().get()))
+        return int(str(stats.sizeInBytes())) // 64
+    except Exception:
+        return None
+
+
+def sample_fraction(df: DataFrame, target_rows: int = 100_000_000, largest: float = 0.02, smallest: float = 1e-4) -> float:
+    """Sampling fraction that yields about ``target_rows`` sampled rows, within [smallest, largest]."""
+    rows = _estimated_rows(df)
+    if not rows:
+        return largest
+    return max(smallest, min(largest, target_rows / rows))
+
+
 def find_hot_keys(
     df: DataFrame,
     keys: list[str],
     *,
-    fraction: float = 0.02,
+    fraction: float | None = None,
     min_share: float | None = None,
     max_keys: int = 64,
     seed: int = 17,
 ) -> dict[str, HotKeys]:
     """Estimate, from one sampled pass, which values of each key column are hot.
 
+    The sample fraction defaults to about 10^8 rows' worth of the input (2% at
+    most): enough to see every key above a few hundredths of a percent, while
+    the pass reads only the key columns.
+
     A value is hot when its estimated share of rows exceeds ``min_share``
     (default: the smaller of 5% and one shuffle partition's fair share).  It gets
     ``ceil(share * shuffle_partitions)`` salt buckets, at least 2.  At most
@@ -71,6 +93,8 @@ def find_hot_keys(
     if not keys:
         return {}
     parts = _shuffle_partitions(df)
+    if fraction is None:
+        fraction = sample_fraction(df)
     if min_share is None:
         min_share = min(0.05, 1.0 / parts)
     sample = df.select(*[F.col(k) for k in keys]).sample(False, fraction, seed)
