@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from starmart.plans import mart
 from starmart.plans.refresh import build_mart
@@ -134,3 +136,23 @@ def test_summaries_do_not_depend_on_partitioning(spark, data_dir):
     assert results[0] == results[1]
     region = results[0][0]
     assert region == sorted(region, key=lambda r: (r[0], r[1], r[2]))
+
+
+_ids = st.sampled_from(["cust1", "cust2", "cust3", "cust9", None])
+_items = st.sampled_from(["item1", "item2", "item3", "item4", "itemX", None])
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(_ids, _items, st.integers(-3, 50), st.sampled_from([0.0, 0.1, 0.3, None])), max_size=15))
+def test_unique_dimension_keys_preserve_sales_rows(spark, rows):
+    # Invented order lines over the fixture's customers and products (keys unique there).
+    sales = spark.createDataFrame(
+        [(f"s{i}", c, p, "2024-05-01", q, 2.5, d, "N", "ra") for i, (c, p, q, d) in enumerate(rows)], SALES_SCHEMA
+    )
+    customers = spark.createDataFrame(CUSTOMERS, "customer_id string, customer_name string, join_date string")
+    products = spark.createDataFrame(
+        PRODUCTS, "product_id string, product_name string, category string, cost_price double, list_price double, is_active string"
+    )
+    fact = mart.fact_orders(sales, customers, products)
+    assert fact.count() == len(rows)
+    assert sorted(r.order_id for r in fact.collect()) == sorted(f"s{i}" for i in range(len(rows)))
