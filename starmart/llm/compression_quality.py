@@ -145,6 +145,6 @@ def quality_score(text: Column, model: CompressionModel) -> Column:
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = model.compressors()
         for column in columns:
-            yield pa.array(model.score(compressors, texts(column)), pa.float64())
+            yield pa.array(model.score(compressors, list(texts(column))), pa.float64())
 
     return score(text)

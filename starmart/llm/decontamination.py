@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ _WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c) in string.ascii_lowercase + string.digits else 32
     for c in range(256)
 )
-_WORDS_AT_ONCE = 1 << 21
+_WORDS_AT_ONCE = 1 << 19
 LARGEST_BENCHMARK = 64 << 20
 
 RESULT = (
@@ -110,17 +111,17 @@ class BenchmarkIndex:
         found += [(k[0], *run) for k, run in open_runs.items()]
         return [{"item_id": self.names[i], "start": a, "words": b - a} for i, a, b in sorted(found)]
 
-    def search(self, documents: list[bytes]) -> list[tuple[int, int, list[str], list[dict]]]:
+    def search(self, documents: Iterable[bytes]) -> list[tuple[int, int, list[str], list[dict]]]:
         """Per document: words, hit words, items found and their longest matches."""
         known, parts, results, size = self.vocabulary.get, [], [], 0
-        for i, t in enumerate(documents):
+        for t in documents:
             words = _words(t)
-            parts.append(np.fromiter((known(w, 0) for w in words), np.int64, len(words)))
+            parts.append(np.fromiter(map(known, words, repeat(0)), np.int64, len(words)))
             size += len(words) + 1
-            if size >= _WORDS_AT_ONCE or i == len(documents) - 1:
+            if size >= _WORDS_AT_ONCE:
                 results += self._search_shard(parts)
                 parts, size = [], 0
-        return results
+        return results + (self._search_shard(parts) if parts else [])
 
     def _search_shard(self, parts: list[np.ndarray]) -> list[tuple[int, int, list[str], list[dict]]]:
         end = np.zeros(1, dtype=np.int64)  # keeps matches from crossing into the next document

@@ -37,7 +37,7 @@ _ODD_B = np.uint64(0xC2B2AE3D27D4EB4F)
 _INVERSE_A = np.uint64(pow(int(_ODD_A), -1, 1 << 64))
 _POSITION_BITS = 28
 # Words whose arrays are held at a time (one document may exceed it).
-_WORDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 18
 
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -117,19 +117,22 @@ def _hashed_words(batch: pa.RecordBatch, hashes: WordHashes) -> Iterator[tuple[i
 
 
 def _runs(docs: DataFrame, window: int) -> DataFrame:
+    """Anchored runs of all documents; ``place`` packs the first window and the number of windows."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             ids = batch.column("doc_id")
             for first, words, counts in _hashed_words(batch, hashes):
                 document, start, windows, anchor, stretch = _anchored_runs(words, counts, window)
+                place = (start.astype(np.int64) << 32) | windows
                 columns = [
                     pa.array(anchor.view(np.int64)), pa.array(stretch.view(np.int64)),
-                    ids.take(pa.array(document + first)), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)),
+                    ids.take(pa.array(document + first)), pa.array(place),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "stretch", "doc_id", "start", "windows"])
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "stretch", "doc_id", "place"])
 
-    return docs.mapInArrow(cut, "anchor long, stretch long, doc_id long, start int, windows int")
+    return docs.mapInArrow(cut, "anchor long, stretch long, doc_id long, place long")
 
 
 def _single_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -165,37 +168,30 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     that share an id share their spans.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    runs, place = _runs(docs, window), F.struct("doc_id", "start")
-    anchors = (
-        runs.groupBy("anchor")
-        .agg(
-            F.count(F.lit(1)).alias("n"), F.min(place).alias("first"),
-            (F.min("stretch") != F.max("stretch")).alias("differ"),
-        )
-        .filter("n > 1")
-        .drop("n")
-    )
-    shared = runs.join(anchors, "anchor").filter(F.col("differ") | (place != F.col("first")))
-    shared = _stored(shared.drop("first"), "repeated-anchors")
-    covered = shared.filter("not differ")
-
-    mixed = shared.filter("differ")
-    stretches = mixed.groupBy("anchor", "stretch").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"))
-    later = mixed.join(stretches, ["anchor", "stretch"]).filter(
-        place != F.struct(F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("start"))
-    )
+    runs = _runs(docs, window)
+    anchors = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
+    shared = _stored(runs.join(anchors, "anchor"), "repeated-anchors")
+
+    at = F.struct("doc_id", "place")
+    stretches = shared.groupBy("anchor", "stretch").agg(F.min(at).alias("first"))
+    later = shared.join(stretches, ["anchor", "stretch"]).filter(at != F.col("first"))
+    differing = shared.groupBy("anchor").agg(F.min("stretch").alias("a"), F.max("stretch").alias("b")).filter("a != b")
+    start, windows = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")
     edges = (
-        stretches.select("first.*").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+        stretches.join(differing, "anchor", "left_semi")
+        .select("first.*")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct(start.alias("start"), windows.alias("windows"))).alias("runs"))
     )
     single = docs.join(edges.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id"))).drop("id")
     single = _stored(_single_windows(single, window), "edge-windows")
-    firsts = single.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).filter("n > 1")
-    again = single.join(firsts, ["h1", "h2"]).filter(place != F.col("first"))
+    at = F.struct("doc_id", "start")
+    firsts = single.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("first")).filter("n > 1")
+    again = single.join(firsts, ["h1", "h2"]).filter(at != F.col("first"))
 
-    span = F.struct("start", (F.col("windows") + (window - 1)).alias("words"))
+    whole = F.struct(start.alias("start"), (windows + (window - 1)).alias("words"))
     return (
-        covered.select("doc_id", span.alias("span"))
-        .union(later.select("doc_id", span.alias("span")))
+        later.select("doc_id", whole.alias("span"))
         .union(again.select("doc_id", F.struct("start", F.lit(window).alias("words")).alias("span")))
         .groupBy("doc_id")
         .agg(F.collect_list("span").alias("spans"))
