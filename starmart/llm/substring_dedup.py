@@ -169,11 +169,12 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     runs = _runs(docs, window)
-    anchors = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Written first: only a join whose two sides are plain tables is split where a key is very frequent.
+    anchors = _stored(runs.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchors")
     shared = _stored(runs.join(anchors, "anchor"), "repeated-anchors")
 
     at = F.struct("doc_id", "place")
-    stretches = shared.groupBy("anchor", "stretch").agg(F.min(at).alias("first"))
+    stretches = _stored(shared.groupBy("anchor", "stretch").agg(F.min(at).alias("first")), "stretches")
     later = shared.join(stretches, ["anchor", "stretch"]).filter(at != F.col("first"))
     differing = shared.groupBy("anchor").agg(F.min("stretch").alias("a"), F.max("stretch").alias("b")).filter("a != b")
     start, windows = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")
