@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -30,7 +30,14 @@ from starmart.llm.shared import Shared
 # A space between two words: both neighbours are no white space.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _TWO_SPACES = re.compile(r"\s\s")
-_PIECES_KEPT = 300_000
+_PIECES_KEPT = 100_000
+
+
+def _parts(columns: Iterator[pa.Array]) -> Iterator[list]:
+    """The columns' Python values in short lists, so that few texts are held at a time."""
+    for column in columns:
+        for first in range(0, len(column), 256):
+            yield column.slice(first, 256).to_pylist()
 
 
 def _stand_ins() -> list[str]:
@@ -90,7 +97,7 @@ class ByteBpe:
     def _token_sizes(self) -> np.ndarray:
         return np.array([len(t) for t in self.token_bytes], dtype=np.int64)
 
-    def encode(self, found: list[str]) -> list[bytes]:
+    def encode(self, found: Iterable[str | None]) -> list[bytes]:
         """The packed ids of each text, without special tokens."""
         known, results = self._pieces, []
         for text in found:
@@ -140,8 +147,8 @@ class Codec:
 
         @F.arrow_udf("binary")
         def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for column in columns:
-                yield pa.array(shared.get().encode(column.to_pylist()), pa.binary())
+            for part in _parts(columns):
+                yield pa.array(shared.get().encode(part), pa.binary())
 
         return encode(text)
 
@@ -151,8 +158,8 @@ class Codec:
 
         @F.arrow_udf("binary")
         def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for column in columns:
-                yield pa.array([shared.get().decode(i or b"") for i in column.to_pylist()], pa.binary())
+            for part in _parts(columns):
+                yield pa.array([shared.get().decode(ids or b"") for ids in part], pa.binary())
 
         return decode(ids)
 
@@ -163,8 +170,8 @@ class Codec:
 
         @F.arrow_udf("array<struct<start: int, stop: int>>")
         def spans(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for column in columns:
-                found = [[{"start": a, "stop": b} for a, b in shared.get().spans(i or b"")] for i in column.to_pylist()]
+            for part in _parts(columns):
+                found = [[{"start": a, "stop": b} for a, b in shared.get().spans(ids or b"")] for ids in part]
                 yield pa.array(found, kind)
 
         return spans(ids)

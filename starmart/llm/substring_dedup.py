@@ -202,24 +202,26 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def cut_spans(text: Column, spans: Column) -> Column:
     """(n_words, n_removed, kept) of a text without the words in ``spans``; kept words are joined by a space."""
 
+    def cut_one(t: bytes, found: list[dict] | None) -> tuple[int, int, bytes]:
+        words = t.split()
+        total = len(words)
+        if found:
+            change = np.zeros(total + 1, dtype=np.int64)
+            starts = np.array([s["start"] for s in found])
+            ends = starts + np.array([s["words"] for s in found])
+            np.add.at(change, np.minimum(starts, total), 1)
+            np.add.at(change, np.minimum(ends, total), -1)
+            words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
+        return total, total - len(words), b" ".join(words)
+
     @F.arrow_udf("n_words long, n_removed long, kept string")
-    def cut(column: pa.Array, removed: pa.Array) -> pa.Array:
-        totals, gone, kept = [], [], []
-        for t, found in zip(texts(column), removed.to_pylist()):
-            words = t.split()
-            totals.append(len(words))
-            if found:
-                change = np.zeros(len(words) + 1, dtype=np.int64)
-                starts = np.array([s["start"] for s in found])
-                ends = starts + np.array([s["words"] for s in found])
-                np.add.at(change, np.minimum(starts, len(words)), 1)
-                np.add.at(change, np.minimum(ends, len(words)), -1)
-                stays = np.cumsum(change[:-1]) == 0
-                words = [words[i] for i in np.flatnonzero(stays)]
-            gone.append(totals[-1] - len(words))
-            kept.append(b" ".join(words))
-        arrays = [pa.array(totals, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
-        return pa.StructArray.from_arrays(arrays, names=["n_words", "n_removed", "kept"])
+    def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for column, removed in columns:
+            for first in range(0, len(column), 256):  # few texts are held at a time
+                part = zip(texts(column.slice(first, 256)), removed.slice(first, 256).to_pylist())
+                totals, gone, kept = zip(*[cut_one(t, found) for t, found in part])
+                arrays = [pa.array(totals, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+                yield pa.StructArray.from_arrays(arrays, names=["n_words", "n_removed", "kept"])
 
     return cut(text, spans)
 
