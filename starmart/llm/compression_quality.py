@@ -119,7 +119,7 @@ def fit(
     by_label = {y: [t for t, (_, of) in seen if of == y] for y in (0, 1)}
     share = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
     if min(map(len, by_label.values())) < 2:
-        flat = np.zeros(10 - 3)
+        flat = np.zeros(_terms(np.zeros((1, 3)), np.zeros(3), np.ones(3)).shape[1])
         flat[0] = np.log(share / (1 - share))
         return CompressionModel(b"", b"", np.zeros(3), np.ones(3), flat)
     good, bad = (_dictionary(by_label[y][::2]) for y in (1, 0))

@@ -72,7 +72,7 @@ class BenchmarkIndex:
 
     def _keys(self, rows: np.ndarray) -> np.ndarray:
         """Word numbers as fixed-width byte strings, which sort like the sequences."""
-        return np.ascontiguousarray(rows).view(f"S{4 * self.window}").ravel()
+        return rows.copy().view(f"S{4 * self.window}").ravel()
 
     def find(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(position, window number) of all occurrences in a stream of word numbers (0: none of ours)."""
@@ -186,7 +186,7 @@ def remove_contaminated(
     documents for each.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = 1 + 2 * size // largest if size > largest else 1
+    slices = 1 + 4 * size // largest if size > largest else 1
     for part in range(slices):
         mine = benchmark.filter(F.pmod(F.xxhash64("text"), F.lit(slices)) == part)
         index = benchmark_index(mine, item_id, "text", window, largest)
