@@ -9,8 +9,10 @@ newlines, so files are parsed in multi-line mode (one task per file).
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,16 +116,41 @@ def _reader(spark: SparkSession, options: Mapping[str, str] | None = None):
     return spark.read.options(**opts)
 
 
+def file_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """(file, header) for each non-empty text file: its first line, found in one job."""
+    # The lines of a file's first block are numbered in order.
+    lines = spark.read.text(list(paths)).filter("_metadata.file_block_start = 0").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("number")
+    )
+    first = lines.groupBy("file").agg(F.min_by("value", "number").alias("header"))
+    return first.select("file", F.regexp_replace("header", "^\ufeff|\r$", "").alias("header"))
+
+
 def read_text_csv(
-    spark: SparkSession, path: str | Sequence[str], *, options: Mapping[str, str] | None = None
+    spark: SparkSession, path: str | Sequence[str], *, options: Mapping[str, str] | None = None, same_header: bool = False
 ) -> DataFrame:
-    """Every column as text, named by the header; quoted empty text stays ``""``."""
+    """Every column as text, named by the header of its own file; quoted empty text stays ``""``.
+
+    Files may have their columns in different orders, or lack some; a column that a
+    file lacks is null.  ``same_header`` skips the look at every file's first line.
+    """
     paths = [path] if isinstance(path, str) else list(path)
     df = _reader(spark, options).csv(paths)
-    return df.select(
-        *[F.when(F.col(f"`{c}`") == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns],
-        F.col("_metadata.file_path").alias("_source_file"),
-    )
+    parts = [df]
+    if not same_header and len(df.inputFiles()) > 1:
+        headers = file_headers(spark, paths)
+        kinds = [r.header for r in headers.select("header").distinct().collect()]
+        if len(kinds) > 1:
+            files = [[unquote(r.file) for r in headers.filter(F.col("header") == h).select("file").collect()] for h in sorted(kinds)]
+            parts = [_reader(spark, options).csv(group) for group in files]
+    named = [
+        part.select(
+            *[F.when(F.col(f"`{c}`") == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in part.columns],
+            F.col("_metadata.file_path").alias("_source_file"),
+        )
+        for part in parts
+    ]
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), named)
 
 
 def null_tokens(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, columns: Sequence[str] | None = None) -> DataFrame:
@@ -135,9 +162,15 @@ def null_tokens(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, columns:
     return df.withColumns({c: F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")) for c in cols if not c.startswith("_")})
 
 
+# A number as people and programs write it; a cast alone would also take "1.5d" and "2f".
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _cast(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return c
+    if isinstance(data_type, T.NumericType):
+        c = F.when(c.rlike(_NUMBER), c)
     return c.try_cast(data_type)
 
 
@@ -160,8 +193,8 @@ def infer_schema(df: DataFrame, columns: Sequence[str] | None = None) -> T.Struc
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(f"`{c}`")
-        aggs.append(F.count_if(x.isNotNull() & x.try_cast("bigint").isNull()).alias(f"l{i}"))
-        aggs.append(F.count_if(x.isNotNull() & x.try_cast("double").isNull()).alias(f"d{i}"))
+        aggs.append(F.count_if(x.isNotNull() & _cast(x, T.LongType()).isNull()).alias(f"l{i}"))
+        aggs.append(F.count_if(x.isNotNull() & _cast(x, T.DoubleType()).isNull()).alias(f"d{i}"))
         aggs.append(F.count(x).alias(f"n{i}"))
     row = df.agg(*aggs).collect()[0]
     fields = []
@@ -195,37 +228,26 @@ def read_csv(
     na_tokens: Iterable[str] = MISSING_TOKENS,
     keep_source: bool = False,
     options: Mapping[str, str] | None = None,
+    failures: Observation | None = None,
 ) -> DataFrame:
     """Read CSV files with a header into a typed table.
 
     Missing-value tokens become null, then columns are cast to ``schema`` (types
     inferred from the cleaned text when None).  A cell that does not parse is
     null.  ``keep_source`` keeps a ``_source_file`` column with each row's file.
+    ``failures`` counts, per column, the cells that were present but did not parse; it
+    is filled while the table is read for the first time.
     """
     raw = null_tokens(read_text_csv(spark, path, options=options), na_tokens)
     if schema is None:
         schema = infer_schema(raw)
+    counts = cast_failure_columns(raw, schema)
+    if failures is not None and counts:
+        raw = raw.observe(failures, *counts)
     typed = apply_schema(raw, schema)
     return typed if keep_source else typed.drop("_source_file")
 
 
-def cast_failures(
-    spark: SparkSession,
-    path: str | Sequence[str],
-    schema: T.StructType,
-    *,
-    na_tokens: Iterable[str] = MISSING_TOKENS,
-) -> DataFrame:
-    """Per typed column, how many present cells fail to parse: (column_name, n_failed)."""
-    raw = null_tokens(read_text_csv(spark, path), na_tokens)
-    aggs = cast_failure_columns(raw, schema)
-    if not aggs:
-        return spark.createDataFrame([], "column_name string, n_failed bigint")
-    wide = raw.agg(*aggs)
-    names = [f.name for f in schema.fields if f.name in raw.columns and not isinstance(f.dataType, T.StringType)]
-    return wide.unpivot([], names, "column_name", "n_failed")
-
-
 def folder_of(table_file: str) -> Column:
     """Drop folder of a row's source file, whether the table is a file or a part-file folder."""
     name = table_file.replace(".", r"\.")

@@ -2,10 +2,12 @@
 
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import types as T
 
 from starmart.sources.csv import MISSING_TOKENS, SALES_CSV_SCHEMA, read_csv, read_directory
 from starmart.sources.sinks import read_written_csv, stage_tables, write_csv
+from starmart.streaming.jobs import landing_csv_stream, read_landed
 
 HEADER = "order_id,customer_id,product_id,order_date,quantity,unit_price,discount,region,sales_rep"
 
@@ -56,3 +58,33 @@ def test_stage_tables_readable_by_directory_read(spark, tmp_out):
     found = read_directory(spark, tmp_out, schemas={"sales": T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])})
     assert set(found) == {"sales", "customers"}
     assert sorted(map(repr, found["sales"].collect())) == sorted(map(repr, df.collect()))
+
+
+def write_drops(folder):
+    """Two made-up drops whose columns come in another order; one lacks the discount."""
+    texts = {
+        "a": "order_id,customer_id,quantity,discount\nO1,C1,2,0.5\nO2,C2,1.5d,2f\n",
+        "b": "customer_id,order_id,quantity\nC3,O3,7\nC4,O4,many\n",
+    }
+    for name, text in texts.items():
+        os.makedirs(os.path.join(folder, name))
+        with open(os.path.join(folder, name, "sales.csv"), "w") as f:
+            f.write(text)
+
+
+def test_columns_follow_each_files_own_header(spark, tmp_out):
+    write_drops(tmp_out)
+    failures = Observation("failures")
+    found = read_csv(spark, f"{tmp_out}/*/sales.csv", SALES_CSV_SCHEMA, failures=failures)
+    rows = {(r.order_id, r.customer_id, r.quantity, r.discount) for r in found.collect()}
+    assert rows == {("O1", "C1", 2, 0.5), ("O2", "C2", None, None), ("O3", "C3", 7, None), ("O4", "C4", None, None)}
+    assert failures.get == {"quantity": 2, "discount": 1}
+
+
+def test_streamed_files_follow_their_own_headers(spark, tmp_out):
+    write_drops(os.path.join(tmp_out, "drops"))
+    sink = os.path.join(tmp_out, "sink")
+    for _ in range(2):
+        landing_csv_stream(spark, os.path.join(tmp_out, "drops"), sink, os.path.join(tmp_out, "ck"))
+    found = read_landed(spark, sink).select("folder", "order_id", "customer_id", "region").collect()
+    assert sorted(tuple(r) for r in found) == [("a", "O1", "C1", None), ("a", "O2", "C2", None), ("b", "O3", "C3", None), ("b", "O4", "C4", None)]
