@@ -16,7 +16,6 @@ from starmart.functions.measures import cost, gross_profit, list_margin, profit_
 from starmart.functions.flags import high_discount, is_active, is_bad_flag_text
 from starmart.functions.numeric import (
     decimal_round2,
-    exact_mean,
     exact_sum,
     nan_to_null,
     round2,
@@ -37,7 +36,6 @@ __all__ = [
     "profit_margin",
     "revenue",
     "decimal_round2",
-    "exact_mean",
     "exact_sum",
     "first_of_month",
     "high_discount",

@@ -48,11 +48,6 @@ def exact_sum(c: Column | str, scale_type: T.DecimalType = MONEY) -> Column:
     return F.coalesce(F.sum(_col(c).cast(scale_type)), F.lit(0).cast(scale_type))
 
 
-def exact_mean(c: Column | str, scale_type: T.DecimalType = RATIO) -> Column:
-    """Mean of the non-null values, computed on exact decimals; null if none."""
-    return F.avg(_col(c).cast(scale_type))
-
-
 def decimal_round2(c: Column | str) -> Column:
     """Round an exact decimal half to even at two places and return a double."""
     return F.bround(_col(c), 2).cast("double") + F.lit(0.0)

@@ -9,20 +9,20 @@ the naive ``left.join(right, key, "left")`` wrong or slow at scale:
   ``eqNullSafe`` keeps the join an equi-join, so Spark can still plan a hash or
   sort-merge join on it.
 * Skew.  A single key (one very large account, or the null key) can hold a large
-  share of the left rows.  A shuffle join sends all rows of one key to one task.
-  We find such hot keys from a small Bernoulli sample of the key columns, spread
-  each hot key's left rows over several salt buckets, and copy only that key's
-  dimension rows into every bucket.  Cold keys keep salt 0 and a single copy.
+  share of the left rows.  In batch jobs adaptive execution sees that at run time
+  and splits the key's rows over several tasks.  Streams are planned without such
+  figures: for them, hot keys found in the history (:func:`find_hot_keys`) are
+  spread over salt buckets, and only their dimension rows are copied into each.
 
 Salting never changes the result: every left row still meets exactly the right
-rows with an equal key.  Which keys are found hot only changes the layout.
-Whether the join runs as a broadcast or a sort-merge join is left to Spark's
-adaptive execution, which checks the dimension's real size at run time.
+rows with an equal key.  Whether the join runs as a broadcast or a sort-merge join
+is left to adaptive execution, which checks the dimension's real size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -75,7 +75,6 @@ def find_hot_keys(
     *,
     fraction: float | None = None,
     min_share: float | None = None,
-    max_keys: int = 64,
     seed: int = 17,
 ) -> dict[str, HotKeys]:
     """Estimate, from one sampled pass, which values of each key column are hot.
@@ -86,9 +85,8 @@ def find_hot_keys(
 
     A value is hot when its estimated share of rows exceeds ``min_share``
     (default: the smaller of 5% and one shuffle partition's fair share).  It gets
-    ``ceil(share * shuffle_partitions)`` salt buckets, at least 2.  At most
-    ``max_keys`` values per column are returned, so what reaches the driver is
-    bounded whatever the data size; colder keys simply join unsalted.
+    ``ceil(share * shuffle_partitions)`` salt buckets, at least 2.  No more than
+    ``1 / min_share`` values can be hot, which bounds what reaches the driver.
     """
     if not keys:
         return {}
@@ -97,12 +95,13 @@ def find_hot_keys(
         fraction = sample_fraction(df)
     if min_share is None:
         min_share = min(0.05, 1.0 / parts)
+    max_keys = math.ceil(1 / min_share)
     sample = df.select(*[F.col(k) for k in keys]).sample(False, fraction, seed)
     aggs: list[Column] = [F.count(F.lit(1)).alias("n")]
     for i, k in enumerate(keys):
         aggs.append(F.count_if(F.col(k).isNull()).alias(f"nulls_{i}"))
         aggs.append(
-            F.expr(f"approx_top_k(`{k}`, {int(max_keys)}, {int(max_keys) * 64})").alias(f"top_{i}")
+            F.expr(f"approx_top_k(`{k}`, {max_keys}, {min(max_keys * 64, 1_000_000)})").alias(f"top_{i}")
         )
     row = sample.agg(*aggs).collect()[0]
     n = row["n"] or 0
@@ -127,32 +126,6 @@ def find_hot_keys(
     return result
 
 
-def _size_bytes(text: str | None, default: int) -> int:
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    t = (text or "").strip().lower().rstrip("b")
-    try:
-        return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(t)
-    except (ValueError, IndexError):
-        return default
-
-
-def may_hold_hot_keys(df: DataFrame) -> bool:
-    """Whether the input is big enough for one key's rows to overload a task.
-
-    A key is a problem once its rows exceed the skewed-partition threshold of
-    adaptive execution (``spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes``).
-    The optimizer's size estimate (file sizes, compressed) is scaled by 4 for
-    the decoded rows; an input below that can be joined without salting.
-    """
-    conf = df.sparkSession.conf
-    threshold = _size_bytes(conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB"), 256 << 20)
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return True
-    return size * 4 >= threshold
-
-
 def _bucket_count(key: Column, hot: HotKeys) -> Column:
     expr = F.lit(1)
     if hot.buckets:
@@ -181,13 +154,15 @@ def lookup_join(
     *,
     hot: HotKeys | None = None,
     suffixes: tuple[str, str] = ("_x", "_y"),
-    seed: int = 29,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join ``right`` onto ``left`` on ``key`` with null-safe equality.
 
     Output columns: all of ``left`` in order, then ``right`` without its key.
     Non-key columns present on both sides get ``suffixes``.  ``hot`` (from
-    :func:`find_hot_keys`) turns on salting for the listed key values.
+    :func:`find_hot_keys`) turns on salting for the listed key values; the bucket is a
+    hash of the columns ``salt_by`` (all left columns if none are named), so a task
+    that runs again puts each row where it was.
     """
     if key not in left.columns:
         raise ValueError(f"join key {key!r} is not a column of the left table")
@@ -201,13 +176,8 @@ def lookup_join(
         return joined.select(*[left[c] for c in left.columns], *[r[c] for c in right_cols])
 
     lkey = F.col(key)
-    # Left rows of a hot key are spread over its buckets at random.  The bucket
-    # a row picks never changes the result (every bucket holds all of the key's
-    # right rows), so a recomputed task may pick differently without harm, and
-    # no left column is read just to choose a bucket.
-    salted_left = left.withColumn(
-        SALT, F.floor(F.rand(seed) * _bucket_count(lkey, hot)).cast("int")
-    )
+    spread = F.xxhash64(*[F.col(c) for c in salt_by or left.columns])
+    salted_left = left.withColumn(SALT, F.pmod(spread, _bucket_count(lkey, hot)).cast("int"))
     # Right rows of a hot key are copied once per bucket; the rest keep salt 0.
     rkey = F.col("_lookup_key")
     salted_right = r.withColumn(

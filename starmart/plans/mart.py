@@ -19,7 +19,7 @@ from starmart.functions.flags import high_discount, is_active
 from starmart.functions.measures import cost, gross_profit, list_margin, profit_margin, revenue
 from starmart.functions.numeric import nan_to_null, round2
 from starmart.operators.aggregate import Measure, sort_summary, summarize
-from starmart.operators.joins import HotKeys, find_hot_keys, lookup_join, may_hold_hot_keys
+from starmart.operators.joins import HotKeys, lookup_join
 
 DEFAULT_THRESHOLD = 0.25
 DATE_COLUMNS = ("order_date", "join_date", "launch_date")
@@ -111,9 +111,9 @@ def parse_dates(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS, fmt: str |
     return df.withColumns(out) if out else df
 
 
-def clean_sales(sales: DataFrame) -> DataFrame:
+def clean_sales(sales: DataFrame, date_columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """Parse ``order_date`` and read a NaN discount as missing."""
-    df = parse_dates(sales)
+    df = parse_dates(sales, date_columns)
     if "discount" in df.columns and isinstance(df.schema["discount"].dataType, (T.DoubleType, T.FloatType)):
         df = df.withColumn("discount", nan_to_null("discount"))
     return df
@@ -152,14 +152,14 @@ def join_customers(
     sales: DataFrame, customers: DataFrame, key: str = "customer_id", hot: HotKeys | None = None
 ) -> DataFrame:
     """Left-join cleaned sales to parsed customers on ``key`` (null-safe, skew-aware)."""
-    return lookup_join(sales, customers, key, hot=hot)
+    return lookup_join(sales, customers, key, hot=hot, salt_by=("order_id", "product_id"))
 
 
 def join_products(
     lines: DataFrame, products: DataFrame, key: str = "product_id", hot: HotKeys | None = None
 ) -> DataFrame:
     """Left-join lines to the already filtered, parsed products on ``key``."""
-    return lookup_join(lines, products, key, hot=hot)
+    return lookup_join(lines, products, key, hot=hot, salt_by=("order_id", "customer_id"))
 
 
 def fact_orders(
@@ -172,24 +172,22 @@ def fact_orders(
     customer_key: str = "customer_id",
     product_key: str = "product_id",
     hot_keys: Mapping[str, HotKeys] | None = None,
-    detect_skew: bool = True,
+    date_columns: Sequence[str] = DATE_COLUMNS,
 ) -> DataFrame:
     """One enriched row per sale.
 
     Sales are left-joined to customers, then to the *already filtered* active
     products, so sales of inactive products stay with null product columns.
-    Keys match null-safely and repeated dimension keys multiply rows.  Hot keys
-    (found from a sample unless given) are salted; see
+    Keys match null-safely and repeated dimension keys multiply rows.  Dates in
+    ``date_columns`` are parsed, others stay text.  ``hot_keys`` are salted; see
     :mod:`starmart.operators.joins`.
     """
     validate_inputs({"sales": sales, "customers": customers, "products": products})
-    s = clean_sales(sales)
-    c = parse_dates(customers)
-    p = active_products(parse_dates(products), drop_inactive)
-    if hot_keys is None:
-        big = detect_skew and may_hold_hot_keys(s)
-        hot_keys = find_hot_keys(s, [customer_key, product_key]) if big else {}
-    fact = join_customers(s, c, customer_key, hot=hot_keys.get(customer_key))
+    hot_keys = hot_keys or {}
+    p = active_products(parse_dates(products, date_columns), drop_inactive)
+    fact = join_customers(
+        clean_sales(sales, date_columns), parse_dates(customers, date_columns), customer_key, hot=hot_keys.get(customer_key)
+    )
     fact = join_products(fact, p, product_key, hot=hot_keys.get(product_key))
     return add_measures(fact, threshold)
 
@@ -205,10 +203,12 @@ def dim_customers(customers: DataFrame, as_of=None) -> DataFrame:
     return df.withColumn("customer_tenure_days", tenure_days(F.col("join_date"), as_of_col))
 
 
-def dim_products(products: DataFrame, *, drop_inactive: bool = True) -> DataFrame:
+def dim_products(
+    products: DataFrame, *, drop_inactive: bool = True, date_columns: Sequence[str] = DATE_COLUMNS
+) -> DataFrame:
     """Active catalogue records with parsed ``launch_date`` and ``margin_pct``."""
     validate_inputs({"products": products}, {"products": REQUIRED_COLUMNS["products"]})
-    df = active_products(parse_dates(products), drop_inactive)
+    df = active_products(parse_dates(products, date_columns), drop_inactive)
     return df.withColumn("margin_pct", round2(list_margin()))
 
 
@@ -254,34 +254,3 @@ def summary_by_rep(fact: DataFrame) -> DataFrame:
         ],
     )
     return sort_summary(out, REP_KEYS)
-
-
-def mart_tables(
-    sales: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    *,
-    threshold: float = DEFAULT_THRESHOLD,
-    as_of=None,
-    drop_inactive: bool = True,
-    fact: DataFrame | None = None,
-    detect_skew: bool = True,
-) -> dict[str, DataFrame]:
-    """The six mart tables as lazy plans sharing one fact plan.
-
-    Pass ``fact`` (for example the published fact read back) to build the
-    summaries from it instead of from a fresh join.
-    """
-    validate_inputs({"sales": sales, "customers": customers, "products": products})
-    if fact is None:
-        fact = fact_orders(
-            sales, customers, products, threshold=threshold, drop_inactive=drop_inactive, detect_skew=detect_skew
-        )
-    return {
-        "fact_orders": fact,
-        "dim_customers": dim_customers(customers, as_of),
-        "dim_products": dim_products(products, drop_inactive=drop_inactive),
-        "summary_by_region": summary_by_region(fact),
-        "summary_by_product": summary_by_product(fact),
-        "summary_by_rep": summary_by_rep(fact),
-    }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import is_bad_date_text
 from starmart.functions.flags import is_bad_flag_text
-from starmart.operators.joins import find_hot_keys, lookup_join, may_hold_hot_keys
+from starmart.operators.joins import lookup_join
 
 SALES_COLUMNS = (
     "order_id",
@@ -29,14 +29,11 @@ SALES_COLUMNS = (
 def orphan_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines whose non-null customer or product id is absent from its master table.
 
-    The id lists are de-duplicated, then looked up with the skew-aware join, so
-    the large account's lines are spread over several tasks.
+    Adaptive execution splits the large account's lines over several tasks.
     """
     cust_ids = customers.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn("_c", F.lit(True))
     prod_ids = products.filter(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn("_p", F.lit(True))
-    hot = find_hot_keys(sales, ["customer_id", "product_id"]) if may_hold_hot_keys(sales) else {}
-    joined = lookup_join(sales, cust_ids, "customer_id", hot=hot.get("customer_id"))
-    joined = lookup_join(joined, prod_ids, "product_id", hot=hot.get("product_id"))
+    joined = lookup_join(lookup_join(sales, cust_ids, "customer_id"), prod_ids, "product_id")
     flagged = joined.withColumns(
         {
             "missing_customer": F.col("customer_id").isNotNull() & F.col("_c").isNull(),

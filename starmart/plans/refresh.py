@@ -10,14 +10,18 @@ summary needs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from starmart.functions.dates import as_of_literal
 from starmart.operators.audit import table_shapes
 from starmart.plans.mart import (
+    DATE_COLUMNS,
     DEFAULT_THRESHOLD,
     MART_TABLES,
     REQUIRED_COLUMNS,
@@ -29,17 +33,15 @@ from starmart.plans.mart import (
     summary_by_rep,
     validate_inputs,
 )
-from starmart.sources.csv import read_directory, read_objects, read_tables
+from starmart.sources.csv import INPUT_SCHEMAS, MISSING_TOKENS, read_directory, read_objects, read_tables
 from starmart.sources.sinks import read_table, stage_tables, write_table
 
 INPUT_NAMES = ("sales", "customers", "products")
 
 
 def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    if p.startswith("file://"):
-        p = p[len("file://") :]
-    return p + "/"
+    """The path without a local scheme, ending in one slash."""
+    return re.sub(r"^file:/+", "/", path.rstrip("/")) + "/"
 
 
 def check_no_overlap(outputs: list[str], inputs: list[str]) -> None:
@@ -51,14 +53,17 @@ def check_no_overlap(outputs: list[str], inputs: list[str]) -> None:
                 raise ValueError(f"output path {o} overlaps input path {i}")
 
 
+def table_path(file: str) -> str:
+    """The table that a data file belongs to: the file itself, or the folder around its parts."""
+    path = file.rstrip("/")
+    while re.match(r"part-|[^/]+=", path.rsplit("/", 1)[-1]):
+        path = path.rsplit("/", 1)[0]
+    return path
+
+
 def input_paths(tables: Mapping[str, DataFrame]) -> list[str]:
-    paths = []
-    for df in tables.values():
-        try:
-            paths.extend(df.inputFiles())
-        except Exception:
-            continue
-    return paths
+    """The files and table folders that the inputs are read from."""
+    return sorted({unquote(table_path(f)) for df in tables.values() for f in df.inputFiles()})
 
 
 def build_mart(
@@ -99,10 +104,15 @@ def refresh_tables(
     as_of=None,
     fmt: str = "parquet",
     drop_inactive: bool = True,
+    date_columns: Sequence[str] = DATE_COLUMNS,
+    files: Mapping[str, str] | None = None,
     max_concurrent_writes: int = 4,
 ) -> DataFrame:
     """Rebuild and publish the mart from already-read inputs; return the row-count audit.
 
+    ``files`` maps mart tables to the names they are published under; tables it does
+    not name are neither built nor written.  Without it all six keep their names.
+
     Order of work: validate (schemas only), refuse overlapping paths; then stage
     raw copies while writing the fact; then dimensions and summaries, the
     summaries read from the written fact.
@@ -110,38 +120,45 @@ def refresh_tables(
     validate_inputs(tables)
     outputs = [output_dir] + ([staging_dir] if staging_dir else [])
     check_no_overlap(outputs, input_paths(tables))
+    files = dict(files) if files is not None else {name: name for name in MART_TABLES}
+    unknown = sorted(set(files) - set(MART_TABLES))
+    if unknown:
+        raise ValueError(f"no mart table named {', '.join(unknown)}")
     as_of_col = as_of_literal(as_of)
     base = output_dir.rstrip("/")
     inputs = {n: tables[n] for n in INPUT_NAMES}
     sales, customers, products = (inputs[n] for n in INPUT_NAMES)
-    fact = fact_orders(sales, customers, products, threshold=threshold, drop_inactive=drop_inactive)
-    fact_schema = fact.schema
+    fact = fact_orders(
+        sales, customers, products, threshold=threshold, drop_inactive=drop_inactive, date_columns=date_columns
+    )
 
     # Independent writes run as concurrent Spark jobs; each table is replaced whole.
     with ThreadPoolExecutor(max_workers=max_concurrent_writes) as pool:
-        pending = [pool.submit(write_table, fact, f"{base}/fact_orders", fmt)]
-        if staging_dir:
-            pending += [pool.submit(stage_tables, {n: df}, staging_dir) for n, df in inputs.items()]
-        for f in pending:
-            f.result()
-        published_fact = read_table(spark, f"{base}/fact_orders", fact_schema, fmt)
+        pending = [pool.submit(stage_tables, {n: df}, staging_dir) for n, df in inputs.items()] if staging_dir else []
+        summarized = fact
+        if "fact_orders" in files:
+            path = f"{base}/{files['fact_orders']}"
+            pending.append(pool.submit(write_table, fact, path, fmt))
+            for f in pending:
+                f.result()
+            summarized = read_table(spark, path, fact.schema, fmt)
         built = {
-            "dim_customers": dim_customers(customers, as_of_col),
-            "dim_products": dim_products(products, drop_inactive=drop_inactive),
-            "summary_by_region": summary_by_region(published_fact),
-            "summary_by_product": summary_by_product(published_fact),
-            "summary_by_rep": summary_by_rep(published_fact),
+            "dim_customers": lambda: dim_customers(customers, as_of_col),
+            "dim_products": lambda: dim_products(products, drop_inactive=drop_inactive, date_columns=date_columns),
+            "summary_by_region": lambda: summary_by_region(summarized),
+            "summary_by_product": lambda: summary_by_product(summarized),
+            "summary_by_rep": lambda: summary_by_rep(summarized),
         }
-        schemas = {"fact_orders": fact_schema, **{name: df.schema for name, df in built.items()}}
-        for f in [pool.submit(write_table, df, f"{base}/{name}", fmt) for name, df in built.items()]:
+        tables_out = {name: build() for name, build in built.items() if name in files}
+        for f in [*pending, *[pool.submit(write_table, df, f"{base}/{files[n]}", fmt) for n, df in tables_out.items()]]:
             f.result()
 
-    counts = []
-    for name, df in inputs.items():
-        counts.append((name, df.count(), len(df.columns)))
+    schemas = {"fact_orders": fact.schema, **{name: df.schema for name, df in tables_out.items()}}
+    counts = [(name, df.count(), len(df.columns)) for name, df in inputs.items()]
     for name in MART_TABLES:
-        back = read_table(spark, f"{base}/{name}", schemas[name], fmt)
-        counts.append((name, back.count(), len(schemas[name].fields)))
+        if name in files:
+            back = read_table(spark, f"{base}/{files[name]}", schemas[name], fmt)
+            counts.append((name, back.count(), len(schemas[name].fields)))
     return spark.createDataFrame(counts, "table_name string, n_rows bigint, n_cols bigint")
 
 
@@ -156,19 +173,29 @@ def refresh_mart(
     threshold: float = DEFAULT_THRESHOLD,
     as_of=None,
     fmt: str = "parquet",
+    schemas: Mapping[str, T.StructType] = INPUT_SCHEMAS,
+    na_tokens: Iterable[str] = MISSING_TOKENS,
+    drop_inactive: bool = True,
+    date_columns: Sequence[str] = DATE_COLUMNS,
+    files: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Full refresh from one source: ``directory`` (CSV folder), ``objects`` (CSV
     objects under a URI), ``catalog`` (named tables) or ``parquet`` (a folder of
     ``<name>.parquet``).  ``table_names`` maps sales/customers/products to the
     names used by the source.
+
+    CSV cells are read by ``schemas`` (per sales/customers/products) and
+    ``na_tokens``; one that does not parse is null.  The other settings are those
+    of :func:`refresh_tables`.
     """
     names = dict(zip(INPUT_NAMES, INPUT_NAMES))
     names.update(table_names or {})
     if source == "directory":
-        found = read_directory(spark, location)
+        found = read_directory(spark, location, schemas={names[n]: s for n, s in schemas.items()}, na_tokens=na_tokens)
         tables = {n: found.get(names[n]) for n in INPUT_NAMES}
     elif source == "objects":
-        found = read_objects(spark, location, [names[n] for n in INPUT_NAMES])
+        typed = {names[n]: s for n, s in schemas.items()}
+        found = read_objects(spark, location, [names[n] for n in INPUT_NAMES], schemas=typed, na_tokens=na_tokens)
         tables = {n: found[names[n]] for n in INPUT_NAMES}
     elif source == "catalog":
         found = read_tables(spark, [names[n] for n in INPUT_NAMES])
@@ -179,7 +206,8 @@ def refresh_mart(
     else:
         raise ValueError(f"unknown source {source!r}")
     return refresh_tables(
-        spark, tables, output_dir, staging_dir=staging_dir, threshold=threshold, as_of=as_of, fmt=fmt
+        spark, tables, output_dir, staging_dir=staging_dir, threshold=threshold, as_of=as_of, fmt=fmt,
+        drop_inactive=drop_inactive, date_columns=date_columns, files=files,
     )
 
 

@@ -10,13 +10,14 @@ lines into a single task.  Money is summed exactly (see
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import first_of_month
 from starmart.functions.flags import is_active
-from starmart.functions.numeric import MONEY, decimal_round2, round2
+from starmart.functions.numeric import MONEY, decimal_round2, exact_sum, round2
 from starmart.operators.aggregate import Measure, mean_round2, money_total, sort_summary, summarize
 from starmart.operators.ranking import score_by_quintile
 from starmart.plans.mart import parse_dates
@@ -264,13 +265,22 @@ def region_quarter_pivot(fact: DataFrame, year: int = 2024) -> DataFrame:
     return rows.groupBy("region").agg(*cols)
 
 
+def _grouped(fact: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Lines and exact totals per full key: the small table from which subtotals are made."""
+    rows = fact.filter(_not_null(*keys))
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"), *[exact_sum(a).alias(a) for a in amounts])
+
+
+def _subtotal(amount: str) -> Column:
+    return F.coalesce(F.sum(amount), F.lit(0)).cast("double") + F.lit(0.0)
+
+
 def region_rep_rollup(fact: DataFrame) -> DataFrame:
     """Revenue by region and rep with region subtotals and a grand total."""
-    rows = fact.filter(_not_null("region", "sales_rep"))
-    agg = rows.rollup("region", "sales_rep").agg(
+    agg = _grouped(fact, ["region", "sales_rep"], ["revenue"]).rollup("region", "sales_rep").agg(
         F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("n_lines"),
-        money_total("revenue").alias("total_revenue"),
+        F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"),
+        _subtotal("revenue").alias("total_revenue"),
     )
     level = F.when(F.col("gid") == 0, 2).when(F.col("gid") == 1, 1).otherwise(0)
     return agg.select(level.cast("int").alias("level"), "region", "sales_rep", "n_lines", "total_revenue")
@@ -278,11 +288,10 @@ def region_rep_rollup(fact: DataFrame) -> DataFrame:
 
 def category_region_cube(fact: DataFrame) -> DataFrame:
     """Revenue and profit for every combination of category and region with all subtotals."""
-    rows = fact.filter(_not_null("category", "region"))
-    agg = rows.cube("category", "region").agg(
+    agg = _grouped(fact, ["category", "region"], ["revenue", "gross_profit"]).cube("category", "region").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
-        money_total("revenue").alias("total_revenue"),
-        money_total("gross_profit").alias("total_profit"),
+        _subtotal("revenue").alias("total_revenue"),
+        _subtotal("gross_profit").alias("total_profit"),
     )
     return agg.select("grouping_id", "category", "region", "total_revenue", "total_profit")
 

@@ -36,12 +36,3 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint folder for one job's own files."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-RECOMMENDED_CONF = {
-    # Re-plan at run time: coalesce small shuffles, split skewed join partitions,
-    # turn joins with a measured-small side into broadcasts.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}

@@ -60,5 +60,5 @@ def test_fact_with_forced_salting_equals_plain_fact(spark, data_dir):
     hot = find_hot_keys(sales, ["customer_id", "product_id"], fraction=1.0, min_share=0.005)
     assert hot["customer_id"].buckets and hot["product_id"].buckets
     salted = mart.fact_orders(sales, customers, products, hot_keys=hot)
-    plain = mart.fact_orders(sales, customers, products, detect_skew=False)
+    plain = mart.fact_orders(sales, customers, products)
     assert Counter(oracle.rows_of_spark(salted)) == Counter(oracle.rows_of_spark(plain))
