@@ -17,7 +17,7 @@ from starmart.io import INPUT_FILES, read_inputs, read_parquet_table
 from starmart.operators.audit import column_widths as _column_widths
 from starmart.operators.audit import filter_audit as _filter_audit
 from starmart.operators.audit import table_shapes as _table_shapes
-from starmart.plans import baskets, identity, mart, models, quality, reports, sketches
+from starmart.plans import baskets, drivers, history, identity, mart, models, quality, reports, sketches
 from starmart.plans.lines import priced_lines
 from starmart.plans.refresh import build_mart as _build_mart
 from starmart.plans.refresh import refresh_tables
@@ -375,3 +375,28 @@ def join_products(spark, base):
     t = read_inputs(spark, base)
     lines = mart.join_customers(mart.clean_sales(t["sales"]), mart.parse_dates(t["customers"]))
     return mart.join_products(lines, mart.active_products(mart.parse_dates(t["products"])))
+
+
+def order_line_history(spark, base):
+    """Every version of each order line with the period in which it was the latest."""
+    return history.order_line_history(read_inputs(spark, base)["sales"])
+
+
+def revenue_restatements(spark, base):
+    """Per order month, how revenue moved after the month was closed."""
+    return history.revenue_restatements(read_inputs(spark, base)["sales"])
+
+
+def revenue_change_drivers(spark, base):
+    """Revenue change from 2024 to 2025 per category: volume, price and range."""
+    return drivers.revenue_change_drivers(_fact(spark, base))
+
+
+def revenue_reconciliation(spark, base):
+    """The way from clean order lines to the revenue that each summary covers."""
+    return drivers.revenue_reconciliation(read_inputs(spark, base)["sales"], _fact(spark, base))
+
+
+def customer_golden_records(spark, base):
+    """One merged record per group of customer ids that share an e-mail."""
+    return identity.customer_golden_records(read_inputs(spark, base)["customers"])

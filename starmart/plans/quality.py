@@ -77,14 +77,13 @@ def dedupe_latest(
     return best.select(*[F.col(k) if k in keys else F.col(f"best.r_{k}").alias(k) for k in cols])
 
 
+# Decide, in this order, between versions of an order line that landed at the same time.
+TIE_BREAKERS = ("quantity", "unit_price", "discount", "customer_id", "order_date", "region", "sales_rep")
+
+
 def dedupe_sales_latest(sales: DataFrame) -> DataFrame:
     """Latest landed version of each order line (order_id, product_id)."""
-    return dedupe_latest(
-        sales,
-        ["order_id", "product_id"],
-        "ingested_at",
-        ["quantity", "unit_price", "discount", "customer_id", "order_date", "region", "sales_rep"],
-    )
+    return dedupe_latest(sales, ["order_id", "product_id"], "ingested_at", list(TIE_BREAKERS))
 
 
 def product_name_collisions(products: DataFrame) -> DataFrame:
