@@ -30,7 +30,10 @@ def parse_timestamp(c: Column | str, fmt: str | None = None) -> Column:
     """
     c = _col(c)
     if fmt is not None:
-        return F.to_timestamp_ntz(F.date_format(F.try_to_timestamp(c, F.lit(fmt)), "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        # Read as UTC, so that no clock change of the session's time zone moves a time.
+        instant = F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit(f"{fmt} XXX"))
+        start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_add("MICROSECOND", F.unix_micros(instant), start)
     return F.when(c.rlike(ISO_DAY_PATTERN), c.try_cast("timestamp_ntz"))
 
 

@@ -22,7 +22,7 @@ from starmart.plans.lines import priced_lines
 from starmart.plans.refresh import build_mart as _build_mart
 from starmart.plans.refresh import refresh_tables
 from starmart.session import work_path
-from starmart.sources.csv import INPUT_SCHEMAS, read_directory
+from starmart.sources.csv import read_directory
 from starmart.sources.sinks import publish_tables as _publish_tables
 from starmart.sources.sinks import read_written_csv, write_csv
 from starmart.sources.sinks import stage_tables as _stage_tables
@@ -285,17 +285,18 @@ MART_FILES = {name: name for name in mart.MART_TABLES}
 
 
 def stage_tables(spark, base):
-    """Stage raw CSV copies of the three inputs and count what a directory read returns."""
+    """Stage raw CSV copies of the three inputs; count the rows that a directory read returns unchanged."""
     t = read_inputs(spark, base)
     staging = work_path(spark, "staging")
     _stage_tables(t, staging)
-    schemas = {name: df.schema for name, df in t.items()}
-    back = {name: read_written_csv(spark, f"{staging}/{name}.csv", schemas[name]) for name in t}
-    listed = read_directory(spark, staging, schemas={n: INPUT_SCHEMAS.get(n) for n in t})
-    missing = set(t) - set(listed)
-    if missing:
-        raise RuntimeError(f"staged tables not found by a directory read: {sorted(missing)}")
-    rows = [(name, back[name].count()) for name in t]
+    # No text stands for a missing value in these copies: region NA is North America.
+    back = read_directory(spark, staging, schemas={name: df.schema for name, df in t.items()}, na_tokens=())
+    rows = []
+    for name, df in t.items():
+        changed = df.exceptAll(back[name].select(df.columns)).count()
+        if changed:
+            raise RuntimeError(f"{changed} rows of {name} did not come back unchanged")
+        rows.append((name, back[name].count()))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 

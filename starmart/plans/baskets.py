@@ -1,34 +1,33 @@
 """Market-basket analysis: product pairs bought together on the same order.
 
-Pairs are mined with Spark ML's parallel FP-growth, which splits baskets into
-conditional item groups instead of listing every pair inside every order.
-Products below the support threshold are removed from baskets first (no pair
-can be more frequent than either of its products).
+Products below the support threshold leave the baskets first, since no pair is more
+frequent than either of its products.  The pairs of each remaining basket are listed
+with array functions and counted with map-side aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def frequent_product_pairs(sales: DataFrame, min_support: int = 20) -> DataFrame:
     """Unordered product pairs found together in at least ``min_support`` orders."""
-    lines = sales.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    lines = sales.filter("order_id is not null and product_id is not null").select("order_id", "product_id").distinct()
     support = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_a"))
     frequent = support.filter(F.col("n_a") >= min_support)
     kept = lines.join(frequent.select("product_id"), "product_id", "left_semi")
-    baskets = kept.groupBy("order_id").agg(F.collect_list("product_id").alias("items")).filter(F.size("items") >= 2)
-    n_baskets = baskets.count()
-    if n_baskets == 0:
-        return lines.sparkSession.createDataFrame([], "product_a string, product_b string, n_orders bigint, confidence_ab double")
-    # FP-growth keeps itemsets with freq >= ceil(minSupport * n); aim just below the integer.
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_support - 0.5) / n_baskets), minConfidence=1.0).fit(baskets)
-    pairs = model.freqItemsets.filter((F.size("items") == 2) & (F.col("freq") >= min_support)).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("n_orders")
+    baskets = kept.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items"))
+    later = lambda i: F.slice(F.col("items"), i + 2, F.size("items"))
+    pairs = F.flatten(
+        F.transform("items", lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))))
     )
-    out = pairs.join(support.withColumnRenamed("product_id", "product_a"), "product_a")
-    return out.select(
-        "product_a", "product_b", F.col("n_orders").cast("bigint"), (F.col("n_orders") / F.col("n_a")).alias("confidence_ab")
+    counted = (
+        baskets.select(F.explode(pairs).alias("pair"))
+        .groupBy("pair.product_a", "pair.product_b")
+        .agg(F.count(F.lit(1)).alias("n_orders"))
+        .filter(F.col("n_orders") >= min_support)
+    )
+    return counted.join(support.withColumnRenamed("product_id", "product_a"), "product_a").select(
+        "product_a", "product_b", "n_orders", (F.col("n_orders") / F.col("n_a")).alias("confidence_ab")
     )

@@ -183,6 +183,10 @@ def fact_orders(
     :mod:`starmart.operators.joins`.
     """
     validate_inputs({"sales": sales, "customers": customers, "products": products})
+    needed = set(REQUIRED_COLUMNS["sales"]) - {customer_key, product_key}
+    clashing = sorted(needed & (set(customers.columns) | set(products.columns)))
+    if clashing:
+        raise MissingInputError(f"customers or products also have the sales columns {', '.join(clashing)}; rename them first")
     hot_keys = hot_keys or {}
     p = active_products(parse_dates(products, date_columns), drop_inactive)
     fact = join_customers(

@@ -162,8 +162,9 @@ def null_tokens(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, columns:
     return df.withColumns({c: F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")) for c in cols if not c.startswith("_")})
 
 
-# A number as people and programs write it; a cast alone would also take "1.5d" and "2f".
-_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# A number as people and programs write it, and the two words for doubles that are none;
+# a cast alone would also take "1.5d" and "2f".
+_NUMBER = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)\s*$"
 
 
 def _cast(c: Column, data_type: T.DataType) -> Column:

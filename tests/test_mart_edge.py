@@ -156,3 +156,10 @@ def test_unique_dimension_keys_preserve_sales_rows(spark, rows):
     fact = mart.fact_orders(sales, customers, products)
     assert fact.count() == len(rows)
     assert sorted(r.order_id for r in fact.collect()) == sorted(f"s{i}" for i in range(len(rows)))
+
+
+def test_time_inside_a_clock_change_keeps_its_hour(spark):
+    """02:30 does not exist on that night in the session's time zone (Los Angeles)."""
+    df = spark.createDataFrame([("03/10/2024 02:30",), ("13/10/2024 02:30",), (None,)], "d string")
+    rows = mart.parse_dates(df, ["d"], "MM/dd/yyyy HH:mm").collect()
+    assert [r.d for r in rows] == [dt.datetime(2024, 3, 10, 2, 30), None, None]
