@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,8 +139,8 @@ def _bucket_count(key: Column, hot: HotKeys) -> Column:
     return expr
 
 
-def _rename_clashes(left: DataFrame, right: DataFrame, key: str, suffixes: tuple[str, str]):
-    clash = (set(left.columns) & set(right.columns)) - {key}
+def _rename_clashes(left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str]):
+    clash = (set(left.columns) & set(right.columns)) - set(keys)
     if not clash:
         return left, right
     left = left.withColumnsRenamed({c: c + suffixes[0] for c in clash})
@@ -155,6 +156,7 @@ def lookup_join(
     hot: HotKeys | None = None,
     suffixes: tuple[str, str] = ("_x", "_y"),
     salt_by: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join ``right`` onto ``left`` on ``key`` with null-safe equality.
 
@@ -162,17 +164,22 @@ def lookup_join(
     Non-key columns present on both sides get ``suffixes``.  ``hot`` (from
     :func:`find_hot_keys`) turns on salting for the listed key values; the bucket is a
     hash of the columns ``salt_by`` (all left columns if none are named), so a task
-    that runs again puts each row where it was.
+    that runs again puts each row where it was.  Columns in ``within``, present on both
+    sides, must be equal as well.
     """
     if key not in left.columns:
         raise ValueError(f"join key {key!r} is not a column of the left table")
     if key not in right.columns:
         raise ValueError(f"join key {key!r} is not a column of the right table")
-    left, right = _rename_clashes(left, right, key, suffixes)
-    right_cols = [c for c in right.columns if c != key]
-    r = right.withColumnRenamed(key, "_lookup_key")
+    left, right = _rename_clashes(left, right, [key, *within], suffixes)
+    right_cols = [c for c in right.columns if c != key and c not in within]
+    r = right.withColumnsRenamed({key: "_lookup_key", **{c: f"_lookup_{c}" for c in within}})
+
+    def same(a: DataFrame, b: DataFrame) -> Column:
+        return reduce(lambda x, c: x & a[c].eqNullSafe(b[f"_lookup_{c}"]), within, a[key].eqNullSafe(b["_lookup_key"]))
+
     if not hot:
-        joined = left.join(r, left[key].eqNullSafe(r["_lookup_key"]), "left")
+        joined = left.join(r, same(left, r), "left")
         return joined.select(*[left[c] for c in left.columns], *[r[c] for c in right_cols])
 
     lkey = F.col(key)
@@ -185,8 +192,7 @@ def lookup_join(
     )
     joined = salted_left.join(
         salted_right,
-        salted_left[key].eqNullSafe(salted_right["_lookup_key"])
-        & (salted_left[SALT] == salted_right[SALT]),
+        same(salted_left, salted_right) & (salted_left[SALT] == salted_right[SALT]),
         "left",
     )
     return joined.select(

@@ -149,17 +149,17 @@ def add_measures(fact: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataF
 
 
 def join_customers(
-    sales: DataFrame, customers: DataFrame, key: str = "customer_id", hot: HotKeys | None = None
+    sales: DataFrame, customers: DataFrame, key: str = "customer_id", hot: HotKeys | None = None, within: Sequence[str] = ()
 ) -> DataFrame:
     """Left-join cleaned sales to parsed customers on ``key`` (null-safe, skew-aware)."""
-    return lookup_join(sales, customers, key, hot=hot, salt_by=("order_id", "product_id"))
+    return lookup_join(sales, customers, key, hot=hot, salt_by=("order_id", "product_id"), within=within)
 
 
 def join_products(
-    lines: DataFrame, products: DataFrame, key: str = "product_id", hot: HotKeys | None = None
+    lines: DataFrame, products: DataFrame, key: str = "product_id", hot: HotKeys | None = None, within: Sequence[str] = ()
 ) -> DataFrame:
     """Left-join lines to the already filtered, parsed products on ``key``."""
-    return lookup_join(lines, products, key, hot=hot, salt_by=("order_id", "customer_id"))
+    return lookup_join(lines, products, key, hot=hot, salt_by=("order_id", "customer_id"), within=within)
 
 
 def fact_orders(
@@ -173,6 +173,7 @@ def fact_orders(
     product_key: str = "product_id",
     hot_keys: Mapping[str, HotKeys] | None = None,
     date_columns: Sequence[str] = DATE_COLUMNS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """One enriched row per sale.
 
@@ -180,7 +181,8 @@ def fact_orders(
     products, so sales of inactive products stay with null product columns.
     Keys match null-safely and repeated dimension keys multiply rows.  Dates in
     ``date_columns`` are parsed, others stay text.  ``hot_keys`` are salted; see
-    :mod:`starmart.operators.joins`.
+    :mod:`starmart.operators.joins`.  Columns in ``within``, which all three tables
+    have, must match too: sales of one delivery meet only its own master records.
     """
     validate_inputs({"sales": sales, "customers": customers, "products": products})
     needed = set(REQUIRED_COLUMNS["sales"]) - {customer_key, product_key}
@@ -190,9 +192,10 @@ def fact_orders(
     hot_keys = hot_keys or {}
     p = active_products(parse_dates(products, date_columns), drop_inactive)
     fact = join_customers(
-        clean_sales(sales, date_columns), parse_dates(customers, date_columns), customer_key, hot=hot_keys.get(customer_key)
+        clean_sales(sales, date_columns), parse_dates(customers, date_columns), customer_key,
+        hot=hot_keys.get(customer_key), within=within,
     )
-    fact = join_products(fact, p, product_key, hot=hot_keys.get(product_key))
+    fact = join_products(fact, p, product_key, hot=hot_keys.get(product_key), within=within)
     return add_measures(fact, threshold)
 
 
@@ -216,11 +219,11 @@ def dim_products(
     return df.withColumn("margin_pct", round2(list_margin()))
 
 
-def summary_by_region(fact: DataFrame) -> DataFrame:
+def summary_by_region(fact: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Lines, revenue, profit and mean discount per region, year and quarter."""
     out = summarize(
         fact,
-        REGION_KEYS,
+        (*within, *REGION_KEYS),
         [
             Measure("total_orders", "count", "order_id"),
             Measure("total_revenue", "money", "revenue"),
@@ -228,14 +231,14 @@ def summary_by_region(fact: DataFrame) -> DataFrame:
             Measure("avg_discount", "mean_ratio", "discount"),
         ],
     )
-    return sort_summary(out, REGION_KEYS)
+    return sort_summary(out, (*within, *REGION_KEYS))
 
 
-def summary_by_product(fact: DataFrame) -> DataFrame:
+def summary_by_product(fact: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Units, revenue, profit and mean line margin per product name and category."""
     out = summarize(
         fact,
-        PRODUCT_KEYS,
+        (*within, *PRODUCT_KEYS),
         [
             Measure("units_sold", "units", "quantity"),
             Measure("total_revenue", "money", "revenue"),
@@ -243,18 +246,18 @@ def summary_by_product(fact: DataFrame) -> DataFrame:
             Measure("avg_margin", "mean_money", "profit_margin_pct"),
         ],
     )
-    return sort_summary(out, PRODUCT_KEYS)
+    return sort_summary(out, (*within, *PRODUCT_KEYS))
 
 
-def summary_by_rep(fact: DataFrame) -> DataFrame:
+def summary_by_rep(fact: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Lines, revenue and profit per sales rep and region."""
     out = summarize(
         fact,
-        REP_KEYS,
+        (*within, *REP_KEYS),
         [
             Measure("total_orders", "count", "order_id"),
             Measure("total_revenue", "money", "revenue"),
             Measure("total_profit", "money", "gross_profit"),
         ],
     )
-    return sort_summary(out, REP_KEYS)
+    return sort_summary(out, (*within, *REP_KEYS))

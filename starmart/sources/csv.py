@@ -153,13 +153,19 @@ def read_text_csv(
     return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), named)
 
 
-def null_tokens(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, columns: Sequence[str] | None = None) -> DataFrame:
-    """Replace cells equal to one of ``tokens`` with null in the given text columns."""
-    tokens = list(tokens)
-    if not tokens:
-        return df
-    cols = columns if columns is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    return df.withColumns({c: F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")) for c in cols if not c.startswith("_")})
+def null_tokens(df: DataFrame, tokens: Iterable[str] | Mapping[str | None, Iterable[str]] = MISSING_TOKENS) -> DataFrame:
+    """Replace text cells equal to one of ``tokens`` with null.
+
+    A mapping gives columns tokens of their own; its entry for None holds for the rest.
+    """
+    if not isinstance(tokens, Mapping):
+        tokens = {None: tokens}
+    cleaned = {}
+    for f in df.schema.fields:
+        missing = list(tokens.get(f.name, tokens.get(None, ())))
+        if missing and isinstance(f.dataType, T.StringType) and not f.name.startswith("_"):
+            cleaned[f.name] = F.when(~F.col(f"`{f.name}`").isin(missing), F.col(f"`{f.name}`"))
+    return df.withColumns(cleaned) if cleaned else df
 
 
 # A number as people and programs write it, and the two words for doubles that are none;
@@ -329,56 +335,6 @@ def read_tables(spark: SparkSession, names: Sequence[str]) -> dict[str, DataFram
     return {n.split(".")[-1]: spark.read.table(n) for n in names}
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
-
-
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The file itself, or the data files inside a part-file folder (hidden files skipped)."""
-    fs, p = _fs_and_path(spark, path)
-    status = fs.getFileStatus(p)
-    if not status.isDirectory():
-        return [str(status.getPath().toString())]
-    return sorted(
-        str(s.getPath().toString())
-        for s in fs.listStatus(p)
-        if not s.isDirectory() and not s.getPath().getName().startswith((".", "_"))
-    )
-
-
-def csv_header(spark: SparkSession, path: str, max_lines: int = 1000) -> list[str]:
-    """Column names from the first record of a CSV table, reading only its first lines."""
-    import csv as _csv
-    import io as _io
-
-    files = data_files(spark, path)
-    if not files:
-        return []
-    jvm = spark.sparkContext._jvm
-    fs, p = _fs_and_path(spark, files[0])
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
-    try:
-        lines = []
-        while len(lines) < max_lines:
-            line = reader.readLine()
-            if line is None:
-                break
-            lines.append(line)
-            if "\n".join(lines).count('"') % 2 == 0:
-                break
-    finally:
-        reader.close()
-    if not lines:
-        return []
-    text = "\n".join(lines)
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    return next(_csv.reader(_io.StringIO(text)), [])
-
-
 def record_counts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Data records (header excluded, quoted newlines inside a record) per file, in one scan."""
     one_col = T.StructType([T.StructField("_c0", T.StringType())])
