@@ -188,6 +188,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     single = _stored(_single_windows(single, window), "edge-windows")
     at = F.struct("doc_id", "start")
     firsts = single.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("first")).filter("n > 1")
+    firsts = _stored(firsts, "first-windows")
     again = single.join(firsts, ["h1", "h2"]).filter(at != F.col("first"))
 
     whole = F.struct(start.alias("start"), (windows + (window - 1)).alias("words"))
