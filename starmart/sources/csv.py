@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -235,22 +235,22 @@ def read_csv(
     na_tokens: Iterable[str] = MISSING_TOKENS,
     keep_source: bool = False,
     options: Mapping[str, str] | None = None,
-    failures: Observation | None = None,
+    failures: dict[str, int] | None = None,
 ) -> DataFrame:
     """Read CSV files with a header into a typed table.
 
     Missing-value tokens become null, then columns are cast to ``schema`` (types
     inferred from the cleaned text when None).  A cell that does not parse is
     null.  ``keep_source`` keeps a ``_source_file`` column with each row's file.
-    ``failures`` counts, per column, the cells that were present but did not parse; it
-    is filled while the table is read for the first time.
+    ``failures``, a dict to fill, takes the number of cells per column that were present
+    but do not parse, from one more pass over the files.
     """
     raw = null_tokens(read_text_csv(spark, path, options=options), na_tokens)
     if schema is None:
         schema = infer_schema(raw)
     counts = cast_failure_columns(raw, schema)
     if failures is not None and counts:
-        raw = raw.observe(failures, *counts)
+        failures.update(raw.agg(*counts).first().asDict())
     typed = apply_schema(raw, schema)
     return typed if keep_source else typed.drop("_source_file")
 

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import Observation
 from pyspark.sql import types as T
 
 from starmart.sources.csv import MISSING_TOKENS, SALES_CSV_SCHEMA, read_csv, read_directory
@@ -74,11 +73,11 @@ def write_drops(folder):
 
 def test_columns_follow_each_files_own_header(spark, tmp_out):
     write_drops(tmp_out)
-    failures = Observation("failures")
+    failures = {}
     found = read_csv(spark, f"{tmp_out}/*/sales.csv", SALES_CSV_SCHEMA, failures=failures)
     rows = {(r.order_id, r.customer_id, r.quantity, r.discount) for r in found.collect()}
     assert rows == {("O1", "C1", 2, 0.5), ("O2", "C2", None, None), ("O3", "C3", 7, None), ("O4", "C4", None, None)}
-    assert failures.get == {"quantity": 2, "discount": 1}
+    assert failures == {"quantity": 2, "discount": 1}
 
 
 def test_streamed_files_follow_their_own_headers(spark, tmp_out):
