@@ -23,6 +23,12 @@ def test_article_text_leaves_out_everything_around_it():
     assert main_text("<article><p>cut off <b>he") == ("cut off he", True)
 
 
+def test_a_bare_less_than_sign_does_not_end_the_text():
+    assert main_text("if a < b then c <") == ("if a < b then c <", False)
+    assert main_text("<article><p>if a < b then 2 <3 and 4 > 1 <a href='x") == ("if a < b then 2 <3 and 4 > 1", True)
+    assert [main_text(f"x < y {end}")[0] for end in ("</p", "<!-", "<?xml", "<B")] == ["x < y"] * 4
+
+
 def test_repeated_strings_of_a_host_go_from_pages_without_an_article(spark):
     frame = "<div>Home News Sport Travel Money Weather Login</div><div>{}</div>"
     rows = [(i, f"http://{h}.example/{i}", frame.format(t), "clash") for i, (h, t) in enumerate(
