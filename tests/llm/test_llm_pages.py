@@ -41,6 +41,21 @@ def test_repeated_strings_of_a_host_go_from_pages_without_an_article(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_copied_articles_and_common_phrases_stay_on_pages_without_an_article(spark):
+    frame = "<div>Home News Sport Travel Money Weather Login</div><p>{}</p><div>All rights reserved by the paper since 1990</div>"
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(30))
+    quote = "we shall never know what happened there on that night"
+    texts = [own(i) for i in range(12)]
+    texts[3], texts[4] = f"{own(3)} {quote} {own(33)}", f"{own(4)} {quote} {own(44)}"
+    texts += [texts[0], f"{texts[1]} updated"]  # an article at a second URL, and one with a line added
+    rows = [(i, f"http://a.example/{i}", frame.format(t)) for i, t in enumerate(texts)]
+    rows += [(100 + i, f"http://copies.example/{i}", frame.format(own(99))) for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert [found[i] for i in range(len(texts))] == texts
+    assert {found[100 + i] for i in range(3)} == {main_text(frame.format(own(99)))[0]}
+
+
 def test_urls_follow_the_longest_rule_then_the_template(spark):
     urls = ["http://www.Example.ORG/es/1?x", "https://example.org/en/a#b", "no scheme", None, "http://notorg/", "http://org"]
     rows = [(i, u, None, "clash") for i, u in enumerate(urls)]
