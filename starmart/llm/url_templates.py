@@ -2,7 +2,9 @@
 
 Paths of a host that differ only in a variable part (an id, a date, a title) are one
 template.  A part is variable if it holds a digit, or if its place in the tree has
-too many different values.  Templates of one shape whose share of good labels does not
+too many different values.  In such a place, a value whose share of good labels differs
+significantly from that of the other values stays a branch of its own, so one bad section
+is judged alone however many sections a host has.  Templates of one shape whose share of good labels does not
 differ significantly are merged.  A template is blocked if its purity, the share of
 good labels smoothed towards its host's, is below one half.
 
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Different values in one place of the tree above which the place is a wildcard.
 MAX_BRANCHES = 20
+# Chance that labels dealt at random set any value of such a place apart from the others.
+BY_CHANCE = 0.05
 # Labels that the prior of the host (and of all hosts) weighs as much as.
 SMOOTHING = 10.0
 # Standard errors from the shape's share beyond which a template stands alone.
@@ -58,25 +62,47 @@ def _parts(path: Column) -> Column:
     return F.transform(parts, lambda p: F.when(p.rlike("[0-9]"), "*").otherwise(p))
 
 
+def _log_likelihood(good: Column, n: Column) -> Column:
+    """Of ``good`` among ``n`` labels, if each is good with the probability good / n."""
+    term = lambda k: F.when(k > 0, k * F.ln(k / F.greatest(n, F.lit(1)))).otherwise(0.0)
+    return term(good) + term(n - good)
+
+
+def _own_branches(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Places with too many values (host, above), and their values that stay (host, above, part).
+
+    A value stays if a share of its own explains the labels better than one share for the
+    whole place does, by more than chance yields among that many values.
+    """
+    values = placed.filter("part is not null").groupBy("host", "above", "part").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    crowded = (
+        values.groupBy("host", "above")
+        .agg(F.count(F.lit(1)).alias("branches"), F.sum("n").alias("all_n"), F.sum("good").alias("all_good"))
+        .filter(F.col("branches") > MAX_BRANCHES)
+    )
+    n, good, all_n, all_good = map(F.col, ("n", "good", "all_n", "all_good"))
+    gain = _log_likelihood(good, n) + _log_likelihood(all_good - good, all_n - n) - _log_likelihood(all_good, all_n)
+    own = values.join(crowded, ["host", "above"]).filter(gain > F.ln(F.col("branches") / BY_CHANCE))
+    return crowded.select("host", "above", F.lit(True).alias("variable")), own.select("host", "above", "part", F.lit(True).alias("own"))
+
+
 def learn_templates(pages: DataFrame) -> DataFrame:
     """(host, parts, template, purity, good) for every distinct path pattern.
 
-    ``pages`` has ``host``, ``parts`` and ``label`` (1 good, 0 bad, null unknown).
+    ``pages`` has ``host``, ``parts`` and ``label`` (1 good, 0 bad, null unknown).  In a
+    template, ``*`` is any value, and ``#`` one with a digit where other values are ``*``.
     """
     known, good = F.count("label"), F.coalesce(F.sum("label"), F.lit(0))
     paths = pages.groupBy("host", "parts").agg(known.alias("n"), good.alias("good"))
 
     placed = paths.select("host", "parts", "n", "good", F.posexplode_outer("parts").alias("at", "part"))
     placed = placed.withColumn("above", F.expr("slice(parts, 1, coalesce(at, 0))"))
-    crowded = (
-        placed.groupBy("host", "above")
-        .agg(F.count_distinct("part").alias("branches"))
-        .filter(F.col("branches") > MAX_BRANCHES)
-        .select("host", "above", F.lit(True).alias("variable"))
-    )
-    part = F.when(F.col("variable"), "*").otherwise(F.col("part"))
+    crowded, own = _own_branches(placed)
+    numbered = F.col("variable") & F.col("own") & (F.col("part") == "*")
+    part = F.when(numbered, "#").when(F.col("variable") & F.col("own").isNull(), "*").otherwise(F.col("part"))
     named = (
         placed.join(crowded, ["host", "above"], "left")
+        .join(own, ["host", "above", "part"], "left")
         .groupBy("host", "parts")
         .agg(F.first("n").alias("n"), F.first("good").alias("good"), F.collect_list(F.struct("at", part.alias("part"))).alias("all"))
         .withColumn("template", F.concat(F.lit("/"), F.array_join(F.array_sort("all")["part"], "/")))

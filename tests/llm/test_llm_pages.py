@@ -81,6 +81,20 @@ def test_many_values_in_one_place_become_a_wildcard(spark):
     assert {r.template for r in judge_urls(pages, []).collect()} == {"/post/*"}
 
 
+@pytest.mark.parametrize("sections", [19, 20, 60])
+def test_a_bad_section_is_blocked_however_many_a_host_has(spark, sections):
+    name = lambda i: "s" + "".join(chr(97 + int(d)) for d in str(100 + i))
+    paths = [(f"{name(i)}/{k}", int(k != i % 12)) for i in range(sections) for k in range(12)]
+    paths += [(f"casino/{k}", 0) for k in range(12)] + [("casino/new7", None), ("unseen/7", None)]
+    numbers = [(f"{k}/x", 0) for k in range(12)] + [(f"{name(i)}/x", 1) for i in range(sections) for _ in range(12)]
+    rows = [(f"http://a.example/{p}", label) for p, label in paths] + [(f"http://b.example/{p}", label) for p, label in numbers]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, label int")
+    found = judge_urls(pages, []).collect()
+    assert len(found) == len(rows)
+    blocked = {r.path for r in found if r.verdict == "block"}
+    assert blocked == {f"/casino/{k}" for k in range(12)} | {"/casino/new7"} | {f"/{k}/x" for k in range(12)}
+
+
 def changes(spark, *rows):
     return spark.createDataFrame(rows, "source string, lang string, tokenizer string, change string, n_tokens long, old_tokens long")
 
