@@ -24,16 +24,47 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return docs.filter(quality_score(F.col("text"), jobs.quality_model(spark, docs, base)) >= jobs.GOOD)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written once under the shared checkpoint folder and read from there."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, a number that stays with its row; it is written first, since reading may deal rows anew."""
+    return _stored(docs.withColumn("__row", F.monotonically_increasing_id()), "corpus-rows")
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = near_duplicates(docs).select(F.col("doc_id").alias("__id"), "component_id")
-    first = groups.filter(F.col("__id").eqNullSafe(F.col("component_id"))).select("__id").distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
+    """One document of each group of near copies: the one with the smallest id.
+
+    Of rows that repeat this id, or if the whole group has no id, one row stays.
+    """
+    keyed = _with_row_keys(docs)
+    groups = near_duplicates(keyed.select("__row", "text"), "__row").select(F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    first = (
+        keyed.select("__row", "doc_id").join(groups, "__row")
+        .groupBy("component_id").agg(F.min(order).alias("first")).select("first.__row")
+    )
+    return keyed.join(first, "__row", "left_semi").select(docs.columns)
+
+
+def _placed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__place``: different for every row, and in the order of the ids."""
+    repeated = docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null")
+    if repeated.isEmpty():
+        return docs.withColumn("__place", F.col("doc_id"))
+    keyed = _with_row_keys(docs)
+    in_order = keyed.select("doc_id", "__row").orderBy(F.asc_nulls_last("doc_id"), "__row")
+    places = _stored(in_order.select("__row", F.monotonically_increasing_id().alias("__place")), "corpus-places")
+    return keyed.join(places, "__row")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents, without passages that an earlier one holds already."""
-    cut = remove_repeats(docs, into="__cut")
+    cut = remove_repeats(_placed(docs), "__place", into="__cut")
     text = F.when(F.col("__cut.n_removed") > 0, F.col("__cut.kept")).otherwise(F.col("text"))
     renewed = cut.withColumn("text", text).drop("__cut")
     return renewed.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)

@@ -10,6 +10,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import compression_quality, decontamination, quality_rules, simhash, substring_dedup
 from starmart.llm.byte_bpe import ByteBpe, Codec, token_count
 from starmart.llm.jobs import ranks_path
@@ -139,6 +140,26 @@ def test_passage_removal_of_an_empty_table(nothing):
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_one_row_stays_of_each_group_of_copies(spark):
+    """Rows loaded twice and rows without an id are made up for the test."""
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(40))
+    rows = [(1, text(1)), (1, text(1)), (2, text(1)), (None, text(1)), (None, text(2)), (None, text(2)), (5, text(3)), (4, text(3)), (4, text(4))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert found == [(1, text(1)), (4, text(3)), (4, text(4)), (None, text(2))]
+
+
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    """Repeated and missing ids are made up for the test."""
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(30))
+    rows = [(3, text(1) + " end"), (3, text(2)), (None, text(3)), (None, text(4)), (1, text(1)), (None, text(2) + " end")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+    found = sorted(((r.doc_id, r.text) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()), key=str)
+    assert found == sorted([(3, "end"), (3, text(2)), (None, text(3)), (None, text(4)), (1, text(1)), (None, "end")], key=str)
+
+
 def naive_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
 
