@@ -73,10 +73,11 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Documents and tokens per source and language, kept up to date over three batches.
+    """Documents and tokens per source and language, kept up to date over four batches.
 
-    Documents enter with an estimate from their length, are revised once the tokenizer
-    has counted them, and leave again if they are labelled toxic.
+    Documents enter with an estimate from their length and are revised once the tokenizer
+    has counted them.  Those labelled toxic are withdrawn for a review and enter again
+    after it, so the totals cover every document.
     """
     codec, docs = Codec(spark, ranks_path()), read_parquet_table(spark, base, "documents")
     toxic = read_parquet_table(spark, base, "labels").filter("toxic = 1").select("doc_id")
@@ -89,7 +90,9 @@ def token_totals(spark: SparkSession, base: str) -> DataFrame:
     estimated = counted.withColumn("n_tokens", F.col("old_tokens"))
     rollup.commit("1-arrived", estimated.withColumn("change", F.lit("insert")))
     rollup.commit("2-counted", counted.withColumn("change", F.lit("revise")))
-    rollup.commit("3-toxic", counted.join(toxic, "doc_id", "left_semi").withColumn("change", F.lit("delete")))
+    withdrawn = counted.join(toxic, "doc_id", "left_semi")
+    rollup.commit("3-withdrawn", withdrawn.withColumn("change", F.lit("delete")))
+    rollup.commit("4-returned", withdrawn.withColumn("change", F.lit("insert")))
     return rollup.totals()
 
 

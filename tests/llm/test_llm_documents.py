@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starmart.llm import compression_quality, decontamination, quality_rules, simhash, substring_dedup
+from starmart.llm import compression_quality, decontamination, jobs, quality_rules, simhash, substring_dedup
 from starmart.llm.byte_bpe import ByteBpe, Codec, token_count
 from starmart.llm.jobs import ranks_path
 
@@ -236,6 +236,16 @@ def test_encoding_columns_round_trip(spark, docs, rows, nothing):
     assert nothing.select(codec.encode(F.col("text"))).count() == 0
 
 
+def test_token_totals_cover_every_document(spark, tmp_out):
+    """The labels are made up for the test."""
+    rows = [(1, "a", "en", "one two three", 13), (2, "a", "en", "four", 4), (3, "b", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string, n_chars long")
+    docs.write.parquet(f"{tmp_out}/documents.parquet")
+    spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_out}/labels.parquet")
+    found = {(r.source, r.lang): (r.n_docs, r.n_tokens) for r in jobs.token_totals(spark, tmp_out).collect()}
+    assert found == {("a", "en"): (2, 4), ("b", None): (1, 0)}
+
+
 def test_classifier_is_accurate_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet"))
     labels = spark.read.parquet(os.path.join(data_dir, "sf0.1", "labels.parquet"))
