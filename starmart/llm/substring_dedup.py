@@ -1,4 +1,4 @@
-"""Removal of passages that repeat an earlier passage, by level-wise doubling.
+"""Removal of passages that repeat an earlier passage, by anchors.
 
 A word goes when it lies in a window of ``window`` consecutive words that also
 starts earlier: in a document with a smaller id, or earlier in the same document.
@@ -9,7 +9,7 @@ Comparing every full window of a corpus would shuffle one row per word.  Instead
    with the smallest hash is its anchor.  Equal full windows have equal anchors,
    and neighbouring windows mostly share one, so only one row per run of windows
    with one anchor travels.  Runs whose anchor occurs once in the corpus are done.
-2. *Twice and twice again.*  Only repeated anchors are extended.  A run whose whole
+2. *Whole stretches.*  Only runs with repeated anchors are compared.  A run whose whole
    stretch of words equals an earlier run is covered at once.
 3. *Single windows.*  Where runs share an anchor but differ as a whole (the edge of a
    shared passage), the full windows of one run per distinct stretch are compared
