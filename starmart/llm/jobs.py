@@ -1,7 +1,7 @@
 """The corpus operators applied to a folder of tables.
 
-Each job takes (spark, base), where ``base`` holds ``documents``, ``labels``, ``pages``
-and ``benchmark`` as Parquet, and covers every row and every whole text.
+Each job takes (spark, base), where ``base`` holds ``documents``, ``labels``, ``pages``,
+``benchmark`` and ``embeddings`` as Parquet, and covers every row and every whole text.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from starmart.llm.quality_rules import score_quality
 from starmart.llm.substring_dedup import remove_repeats
 from starmart.llm.token_rollups import TokenRollup
 from starmart.llm.url_templates import judge_urls, path_of
+from starmart.llm.whitening import whiten
 from starmart.session import work_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -142,3 +143,8 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(F.array_join("c.items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("c.n_hit") > 0).alias("contaminated"), F.col("c.matches").alias("matches"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Each embedding along the four directions of largest variance, scaled to unit variance."""
+    return whiten(read_parquet_table(spark, base, "embeddings"))

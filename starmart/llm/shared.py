@@ -1,4 +1,4 @@
-"""Objects that every task needs, sent once per executor and built once per Python worker."""
+"""What jobs share between tasks and steps: objects sent to every worker, and tables written on the way."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import pickle
 from typing import Any
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.session import work_path
 
 
 class Shared:
@@ -21,3 +23,10 @@ class Shared:
         if "object" not in held:
             held["object"] = pickle.loads(held["pickled"])
         return held["object"]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The table written once under the shared checkpoint folder and read from there."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
