@@ -17,6 +17,7 @@ from starmart.llm.byte_bpe import Codec, token_count
 from starmart.llm.compression_quality import CompressionModel, fit, quality_score
 from starmart.llm.decontamination import benchmark_index, contamination
 from starmart.llm.html_text import extract_text
+from starmart.llm.katz_backoff import score_texts
 from starmart.llm.quality_rules import score_quality
 from starmart.llm.substring_dedup import remove_repeats
 from starmart.llm.token_rollups import TokenRollup
@@ -148,3 +149,10 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Each embedding along the four directions of largest variance, scaled to unit variance."""
     return whiten(read_parquet_table(spark, base, "embeddings"))
+
+
+def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each document is to a language model that learns from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = score_texts(read_parquet_table(spark, base, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
