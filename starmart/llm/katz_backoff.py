@@ -9,7 +9,8 @@ known words and of "unknown" add up to 1 after every word.
 The model has about as many entries as the corpus has words, so it is never sent
 anywhere.  The vocabulary is a table.  Word pairs are dealt by their first word into groups
 of bounded size: there the counts from all documents meet, give the probabilities, and
-each document's share of the sum is worked out on the spot.  Words too frequent for
+each document's share of the sum is worked out on the spot; the shares go back packed by
+blocks of documents.  Words too frequent for
 one group have their weights computed beforehand and their successors spread over all groups.
 
 Pairs travel as sorted arrays, in which a pair found in many documents is named once.
@@ -34,12 +35,14 @@ from starmart.llm.text import LOWER_ASCII, WordHashes, texts
 # Counts above this are taken as they are.
 CUTOFF = 5
 # Pairs that one group holds, and that one task packs at a time.
-GROUP_PAIRS = 1 << 22
+GROUP_PAIRS = 3 << 20
 # The end of a text, which also stands before its first word.  No word is empty.
 END = xxhash.xxh64_intdigest(b"")
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Documents of a block are numbered in 15 bits; the sixteenth marks those that are learnt from.
 _BLOCK_DOCS = 1 << 15
+# How a block's sums travel.
+_SUMS = {"number": "u2", "known": "u4", "base_score": "f8", "score": "f8"}
 
 
 def discounts(sizes: np.ndarray) -> np.ndarray:
@@ -78,14 +81,14 @@ class Vocabulary:
         return np.where(n > 0, n * self.factors[np.minimum(n, CUTOFF + 1)] * self.worth, self.unknown)
 
 
-def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
+def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[int | None]]]:
     """(first words, second words, document numbers, ids) of up to about ``GROUP_PAIRS`` pairs at a time."""
-    hashes, words, ids, learnt, size = WordHashes(1_000_000), [], [], [], 0
+    hashes, words, ids, learnt, size = WordHashes(300_000), [], [], [], 0
 
-    def block() -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    def block() -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int | None]]:
         number = np.arange(len(words), dtype=np.uint16) | (np.array(learnt, np.uint16) << np.uint16(15))
         second = np.concatenate(words)
-        return np.roll(second, 1), second, np.repeat(number, [len(w) for w in words]), pa.array(ids, pa.int64())
+        return np.roll(second, 1), second, np.repeat(number, [len(w) for w in words]), ids
 
     for batch in batches:
         keys, marks = batch.column("doc_id").to_pylist(), batch.column("learn").to_pylist()
@@ -139,7 +142,8 @@ def _discounted(sizes: np.ndarray, above: int) -> tuple[np.ndarray, float]:
 def _frequent_weights(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary, least: int) -> dict[int, tuple[np.ndarray, float, float]]:
     """Factors, worth and back-off weight of words that occur at least ``least`` times.
 
-    There are at most as many as the corpus has multiples of ``least`` words.
+    There are at most as many as the corpus has multiples of ``least`` words.  One that never
+    occurs in training has a weight of 1: it tells nothing about the next word.
     """
     frequent = [r.word for r in words.filter(F.col("n_all") >= least).select("word").collect()]
     if not frequent:
@@ -160,7 +164,7 @@ def _frequent_weights(docs: DataFrame, words: DataFrame, vocabulary: Vocabulary,
     factor = F.element_at(F.array(*map(F.lit, vocabulary.factors.tolist())), F.least(of_word, F.lit(CUTOFF + 1)).cast("int") + 1)
     seen = F.sum(of_word * factor * vocabulary.worth).alias("seen")
     known = pairs.join(words.select("word", F.col("n").alias("of_word")), "word")
-    weights = {}
+    weights = {int(w): (discounts(np.zeros(CUTOFF + 3)), 0.0, 1.0) for w in wanted}
     for r in known.groupBy("first").agg(*_sizes(F.col("n")), F.sum("n").alias("total"), seen).collect():
         factors, mass = _discounted(np.array(r.sizes), r.above)
         worth, left = _shares(np.float64(r.total), np.float64(mass))
@@ -174,36 +178,44 @@ def _dealt(docs: DataFrame, frequent: list[int], groups: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = count(TaskContext.get().partitionId() << 24)
-        for (first, second, number, ids), block in zip(_word_pairs(batches), blocks):
+        for (first, second, number_of, ids), block in zip(_word_pairs(batches), blocks):
             key = np.where(np.isin(first, spread), first ^ (second * _SPREAD), first)
             group = ((key * _SPREAD >> np.uint64(32)) % np.uint64(groups)).astype(np.uint32)
             order = np.lexsort((second, first, group))
-            group, a, b, number = group[order], first[order], second[order], number[order]
+            group, a, b, number = group[order], first[order], second[order], number_of[order]
             cuts = np.append(np.flatnonzero(_edges(group)), len(group))
             for i, (x, y) in enumerate(zip(cuts, cuts[1:])):
                 new_first = _edges(a[x:y])
                 new_second = _edges(a[x:y], b[x:y])
                 packed = (a[x:y][new_first], b[x:y][new_second], np.packbits(new_first), np.packbits(new_second), number[x:y])
-                columns = [[int(group[x])], [block], *[[p.tobytes()] for p in packed], [ids if i == 0 else []]]
+                named = [ids, np.bincount(number_of & (_BLOCK_DOCS - 1)).tolist()] if i == 0 else [[], []]
+                columns = [[int(group[x])], [block], *[[p.tobytes()] for p in packed], *[[n] for n in named]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    names = ["part", "block", "first", "second", "new_first", "new_second", "number", "ids"]
-    kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5, pa.list_(pa.int64())]
-    schema = "part int, block long, first binary, second binary, new_first binary, new_second binary, number binary, ids array<long>"
+    names = ["part", "block", "first", "second", "new_first", "new_second", "number", "ids", "lengths"]
+    kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5, *[pa.list_(pa.int64())] * 2]
+    schema = ("part int, block long, first binary, second binary, new_first binary, new_second binary, number binary, "
+              "ids array<long>, lengths array<long>")
     return docs.mapInArrow(pack, schema)
 
 
 def _unpacked(pairs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """First word, second word, row and whether it is learnt from, of every pair of a group."""
-    parts = []
-    for r in pairs.select(["block", "first", "second", "new_first", "new_second", "number"]).to_pylist():
-        number = np.frombuffer(r["number"], np.uint16)
-        words = []
-        for name in ("first", "second"):
-            new = np.unpackbits(np.frombuffer(r[f"new_{name}"], np.uint8), count=len(number))
-            words.append(np.frombuffer(r[name], np.uint64)[np.cumsum(new, dtype=np.int64) - 1])
-        parts.append((*words, (r["block"] << 15) + (number & (_BLOCK_DOCS - 1)).astype(np.int64), number >> 15 == 1))
-    return tuple(np.concatenate(p) for p in zip(*parts))
+    """First word, second word, document and whether it is learnt from, of every pair of a group.
+
+    Documents are numbered through all blocks, ``_BLOCK_DOCS`` to each.
+    """
+    numbers = [np.frombuffer(b, np.uint16) for b in pairs["number"].to_pylist()]
+    columns = []
+    for name in ("first", "second"):
+        words = np.empty(sum(map(len, numbers)), np.uint64)
+        at = 0
+        for packed, new, number in zip(pairs[name].to_pylist(), pairs[f"new_{name}"].to_pylist(), numbers):
+            new = np.unpackbits(np.frombuffer(new, np.uint8), count=len(number))
+            words[at : at + len(number)] = np.frombuffer(packed, np.uint64)[np.cumsum(new, dtype=np.int32) - 1]
+            at += len(number)
+        columns.append(words)
+    document = np.concatenate([(n & (_BLOCK_DOCS - 1)).astype(np.int32) + _BLOCK_DOCS * i for i, n in enumerate(numbers)])
+    return *columns, document, np.concatenate(numbers) >> 15 == 1
 
 
 def _log_probabilities(
@@ -248,7 +260,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     factors, mass = _discounted(np.array(r.sizes), r.above)
     worth, left = _shares(np.float64(total), np.float64(mass))
     vocabulary = Vocabulary(total, r.distinct, factors, float(worth), float(left))
-    frequent = _frequent_weights(docs, words, vocabulary, max(2, group_pairs // 4))
+    frequent = _frequent_weights(docs, words, vocabulary, min(group_pairs // 4, max(1000, (r.pairs or 0) // 256)))
     shared = Shared(spark, (vocabulary, frequent))
 
     def needed(pairs: pa.Table) -> pa.Table:
@@ -256,35 +268,49 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
         return pa.table({"part": pa.array(np.full(len(found), pairs["part"][0].as_py(), np.int32)), "word": found})
 
     def score(pairs: pa.Table, counts: pa.Table) -> pa.Table:
+        """Per block of documents: the numbers of those with pairs in this group, and their sums."""
         vocabulary, frequent = shared.get()
-        first, second, row, learnt = _unpacked(pairs)
+        first, second, document, learnt = _unpacked(pairs)
         order = np.lexsort((second, first))
-        first, second, row = first[order], second[order], row[order]
+        first, second, document = first[order], second[order], document[order]
         new = _edges(first, second)
         at = np.flatnonzero(new)
         n = np.add.reduceat(learnt[order].astype(np.int64), at)
+        first, second = first[at], second[at].view(np.int64)
         word, of_word = (counts[c].to_numpy() for c in ("word", "n"))
         by_word = np.argsort(word)
-        place = np.minimum(np.searchsorted(word, second[at].view(np.int64), sorter=by_word), len(word) - 1)
-        of_word = of_word[by_word[place]]
-        logs = _log_probabilities(first[at], n, of_word, vocabulary, frequent)
-        pair = np.cumsum(new) - 1
-        rows, row = np.unique(row, return_inverse=True)
-        base = np.log10((of_word + 1) / (vocabulary.total + vocabulary.distinct + 1))
-        sums = [np.bincount(row, values[pair], len(rows)) for values in (np.ones(len(at)), of_word > 0, base, logs)]
-        ids = [(i, (block << 15) + k) for block, found in zip(pairs["block"].to_pylist(), pairs["ids"].to_pylist()) for k, i in enumerate(found)]
-        parts = pa.table({"row": rows, "doc_id": pa.nulls(len(rows), pa.int64()), "n_tokens": sums[0].astype(np.int64),
-                          "n_known": sums[1].astype(np.int64), "base_score": sums[2], "score": sums[3]})
-        zeros = np.zeros(len(ids))
-        named = pa.table({"row": pa.array([k for _, k in ids], pa.int64()), "doc_id": pa.array([i for i, _ in ids], pa.int64()),
-                          "n_tokens": zeros.astype(np.int64), "n_known": zeros.astype(np.int64), "base_score": zeros, "score": zeros})
-        return pa.concat_tables([parts, named])
+        of_word = of_word[by_word[np.searchsorted(word, second, sorter=by_word)]]
+        values = {
+            "known": of_word > 0,
+            "base_score": np.log10((of_word + 1) / (vocabulary.total + vocabulary.distinct + 1)),
+            "score": _log_probabilities(first, n, of_word, vocabulary, frequent),
+        }
+        pair = np.cumsum(new, dtype=np.int32) - 1
+        found = np.flatnonzero(np.bincount(document))
+        sums = {name: np.bincount(document, v[pair])[found].astype(_SUMS[name]) for name, v in values.items()}
+        sums["number"] = (found % _BLOCK_DOCS).astype(_SUMS["number"])
+        cuts = np.searchsorted(found, np.arange(len(pairs) + 1) * _BLOCK_DOCS)
+        packed = {name: [v[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for name, v in sums.items()}
+        return pa.table({"block": pairs["block"], "ids": pairs["ids"], "lengths": pairs["lengths"], **packed})
+
+    def whole(parts: pa.Table) -> pa.Table:
+        """The sums of all documents of a block."""
+        named = int(np.argmax(parts["ids"].combine_chunks().value_lengths().to_numpy()))
+        ids, lengths = (parts[c][named].values for c in ("ids", "lengths"))
+        sums = {name: np.zeros(len(ids), "f8") for name in ("known", "base_score", "score")}
+        for r in parts.select(list(_SUMS)).to_pylist():
+            number = np.frombuffer(r["number"], _SUMS["number"])
+            for name, total_of in sums.items():
+                total_of[number] += np.frombuffer(r[name], _SUMS[name])
+        return pa.table({"doc_id": ids, "n_tokens": lengths, "n_known": sums["known"].astype(np.int64),
+                         "base_score": sums["base_score"], "score": sums["score"]})
 
     # Both uses of the dealt pairs read one shuffle.
     dealt = _dealt(docs, list(frequent), -(-(r.pairs or 1) // group_pairs))
     counts = dealt.groupBy("part").applyInArrow(needed, "part int, word long").join(words.select("word", "n"), "word")
-    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
-    parts = dealt.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(score, schema)
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    found = parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums)
+    packed = ", ".join(f"{name} binary" for name in _SUMS)
+    parts = dealt.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(
+        score, f"block long, ids array<long>, lengths array<long>, {packed}"
+    )
+    found = parts.groupBy("block").applyInArrow(whole, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return found.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
