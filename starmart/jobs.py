@@ -11,16 +11,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions.flags import is_active as _is_active
 from starmart.io import INPUT_FILES, read_inputs, read_parquet_table
 from starmart.operators.audit import column_widths as _column_widths
 from starmart.operators.audit import filter_audit as _filter_audit
 from starmart.operators.audit import table_shapes as _table_shapes
-from starmart.plans import baskets, drivers, history, identity, mart, models, quality, reports, sketches
+from starmart.plans import asof, baskets, drivers, history, identity, mart, models, quality, reports, sketches
 from starmart.plans.lines import priced_lines
 from starmart.plans.refresh import build_mart as _build_mart
 from starmart.plans.refresh import refresh_tables
+from starmart.plans.screening import screen_drops
 from starmart.session import work_path
 from starmart.sources.csv import read_directory
 from starmart.sources.sinks import publish_tables as _publish_tables
@@ -401,3 +403,17 @@ def revenue_reconciliation(spark, base):
 def customer_golden_records(spark, base):
     """One merged record per group of customer ids that share an e-mail."""
     return identity.customer_golden_records(read_inputs(spark, base)["customers"])
+
+
+def product_record_at_order(spark, base):
+    """Order lines with the one catalogue record in force at their order date."""
+    t = read_inputs(spark, base)
+    return asof.product_record_at_order(t["sales"], t["products"])
+
+
+def quarantine_drop_records(spark, base):
+    """Unreadable cells and misshapen records of all landing drops; the other records are loaded typed."""
+    held = screen_drops(read_parquet_table(spark, base, "landing_files"), work_path(spark, "screened"))
+    return held.select("folder", "file_name", "line_no", F.explode("problems").alias("p")).select(
+        "folder", "file_name", "line_no", "p.column_name", "p.value"
+    )
