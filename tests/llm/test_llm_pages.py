@@ -1,5 +1,7 @@
 """Operators on pages, archives and token totals."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,42 @@ def test_copied_articles_and_common_phrases_stay_on_pages_without_an_article(spa
     assert {found[100 + i] for i in range(3)} == {main_text(frame.format(own(99)))[0]}
 
 
+ARTICLE = " ".join(f"word{i}" for i in range(60))
+
+
+@pytest.mark.parametrize("layout", [
+    '<div class="page with-sidebar">{}<div class="sidebar">More to read</div></div>',
+    '<article class="post has-comments">{}</article>',
+    '<form action="/"><nav>Home</nav><p>{}</p><footer>End</footer></form>',
+    '<nav>Home <article>{}</article>',
+    '<div id="banner-page"><p>{}</p></div>',
+    '<article>{}</article><section id="comments"><article>' + "nice " * 300 + "</article></section>",
+])
+def test_a_telling_name_around_the_article_does_not_drop_it(layout):
+    assert main_text(layout.format(ARTICLE))[0] == ARTICLE
+
+
+@pytest.mark.parametrize("part", ["<div>", "<b>", "<b><p>", "<b></i>", '<a ">" ', "<a '\">", "<script ", "<!--", "<"])
+def test_pages_of_open_tags_take_time_in_proportion(part):
+    def seconds(size):
+        start = time.process_time()
+        main_text(part * (size // len(part)) + ">")
+        return time.process_time() - start
+
+    assert seconds(800_000) < 40 * seconds(80_000) + 0.5
+
+
+def test_versions_of_one_article_keep_what_they_share(spark):
+    frame = "<div>Home News Sport Travel Money Weather Login</div><p>{}</p>"
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    versions = [own(0), own(0).replace("w0x30 ", "changed "), f"{own(0)} updated"]
+    rows = [(i, f"http://two.example/{i}", f"<p>{t}</p>") for i, t in enumerate(versions[:2])]
+    rows += [(10 + i, f"http://five.example/{i}", frame.format(t)) for i, t in enumerate([*versions, own(1), own(2)])]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in (0, 1)] == versions[:2]
+    assert [found[10 + i] for i in range(5)] == [*versions, own(1), own(2)]
+
+
 def test_urls_follow_the_longest_rule_then_the_template(spark):
     urls = ["http://www.Example.ORG/es/1?x", "https://example.org/en/a#b", "no scheme", None, "http://notorg/", "http://org"]
     rows = [(i, u, None, "clash") for i, u in enumerate(urls)]
