@@ -101,9 +101,10 @@ def token_totals(spark: SparkSession, base: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the quality of its template's documents.
 
-    The last number in a page's path is the id of the document made from it.
+    The last number in a page's path is the id of the document made from it.  A document
+    with several labels counts as the worst of them.
     """
-    labels = read_parquet_table(spark, base, "labels").select("doc_id", F.col("quality").alias("label"))
+    labels = read_parquet_table(spark, base, "labels").groupBy("doc_id").agg(F.min("quality").alias("label"))
     document = F.regexp_extract(path_of(F.col("url")), r"([0-9]+)[^/0-9]*/?$", 1).try_cast("long")
     pages = read_parquet_table(spark, base, "pages").select("page_id", "url", document.alias("doc_id"))
     return judge_urls(pages.join(labels, "doc_id", "left"), URL_RULES)

@@ -1,12 +1,12 @@
 """URL filter: explicit rules first, then a tree of path templates learnt per host.
 
 Paths of a host that differ only in a variable part (an id, a date, a title) are one
-template.  A part is variable if it holds a digit, or if its place in the tree has
-too many different values.  In such a place, a value whose share of good labels differs
-significantly from that of the other values stays a branch of its own, so one bad section
-is judged alone however many sections a host has.  Templates of one shape whose share of good labels does not
-differ significantly are merged.  A template is blocked if its purity, the share of
-good labels smoothed towards its host's, is below one half.
+template.  Each value in a place of the tree is first judged by its labels: if its share
+of good ones differs significantly from that of its place, it stays a branch of its own,
+be it a word or a number, and however many values the place has.  So do values that many
+pages of the place have; all others become a wildcard.  Templates of one shape whose
+share of good labels does not differ significantly are merged.  A template is blocked if
+its purity, the share of good labels smoothed towards its host's, is below one half.
 
 Everything is DataFrame expressions.  Statistics are aggregated per host and template
 before any join, so a host with a third of all pages stays a handful of rows.
@@ -20,14 +20,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Different values in one place of the tree above which the place is a wildcard.
-MAX_BRANCHES = 20
-# Chance that labels dealt at random set any value of such a place apart from the others.
-BY_CHANCE = 0.05
+# Share of a place's pages from which a value keeps its name.
+FREQUENT = 0.05
 # Labels that the prior of the host (and of all hosts) weighs as much as.
 SMOOTHING = 10.0
-# Standard errors from the shape's share beyond which a template stands alone.
+# Labels stand apart if a share of their own makes them so much likelier (as a natural
+# logarithm; 2 is about two standard errors), and there are at least so many.
 DIFFERENT = 2.0
+MIN_LABELS = 3
 MIN_PURITY = 0.5
 
 
@@ -56,67 +56,64 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return chosen
 
 
-def _parts(path: Column) -> Column:
-    """The path's parts, those with a digit as wildcards."""
-    parts = F.filter(F.split(path, "/"), lambda p: p != "")
-    return F.transform(parts, lambda p: F.when(p.rlike("[0-9]"), "*").otherwise(p))
-
-
 def _log_likelihood(good: Column, n: Column) -> Column:
     """Of ``good`` among ``n`` labels, if each is good with the probability good / n."""
     term = lambda k: F.when(k > 0, k * F.ln(k / F.greatest(n, F.lit(1)))).otherwise(0.0)
     return term(good) + term(n - good)
 
 
-def _own_branches(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Places with too many values (host, above), and their values that stay (host, above, part).
+def _stands_apart(n: Column, good: Column, all_n: Column, all_good: Column) -> Column:
+    """Whether ``good`` of ``n`` labels differ significantly from the others of ``all_n``."""
+    gain = _log_likelihood(good, n) + _log_likelihood(all_good - good, all_n - n) - _log_likelihood(all_good, all_n)
+    return (n >= MIN_LABELS) & (gain > DIFFERENT)
+
 
-    A value stays if a share of its own explains the labels better than one share for the
-    whole place does, by more than chance yields among that many values.
+def _generalised(paths: DataFrame, above: str, frequent: float) -> DataFrame:
+    """``paths`` with ``names``: their parts, variable ones as ``#`` (with a digit) or ``*``.
+
+    A place is a host and the first parts of ``above``.  A value keeps its name if its
+    labels stand apart or it is on the share ``frequent`` of the place's pages.
     """
-    values = placed.filter("part is not null").groupBy("host", "above", "part").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    crowded = (
-        values.groupBy("host", "above")
-        .agg(F.count(F.lit(1)).alias("branches"), F.sum("n").alias("all_n"), F.sum("good").alias("all_good"))
-        .filter(F.col("branches") > MAX_BRANCHES)
+    placed = paths.select("*", F.posexplode_outer("parts").alias("at", "part"))
+    placed = placed.withColumn("place", F.slice(above, F.lit(1), F.coalesce("at", F.lit(0))))
+    totals = [F.sum(c).alias(c) for c in ("pages", "n", "good")]
+    values = placed.filter("part is not null").groupBy("host", "place", "part").agg(*totals)
+    places = values.groupBy("host", "place").agg(*(F.sum(c).alias(f"all_{c}") for c in ("pages", "n", "good")))
+    apart = _stands_apart(*map(F.col, ("n", "good", "all_n", "all_good")))
+    kept = (
+        values.join(places, ["host", "place"])
+        .filter(apart | (F.col("pages") >= frequent * F.col("all_pages")))
+        .select("host", "place", "part", F.lit(True).alias("kept"))
+    )
+    name = F.when(F.col("kept"), F.col("part")).when(F.col("part").rlike("[0-9]"), "#").when(F.col("part").isNotNull(), "*")
+    return (
+        placed.join(kept, ["host", "place", "part"], "left")
+        .groupBy("host", "parts")
+        .agg(*(F.first(c).alias(c) for c in ("pages", "n", "good")), F.collect_list(F.struct("at", name.alias("name"))).alias("all"))
+        .withColumn("names", F.array_compact(F.array_sort("all")["name"]))
+        .drop("all")
     )
-    n, good, all_n, all_good = map(F.col, ("n", "good", "all_n", "all_good"))
-    gain = _log_likelihood(good, n) + _log_likelihood(all_good - good, all_n - n) - _log_likelihood(all_good, all_n)
-    own = values.join(crowded, ["host", "above"]).filter(gain > F.ln(F.col("branches") / BY_CHANCE))
-    return crowded.select("host", "above", F.lit(True).alias("variable")), own.select("host", "above", "part", F.lit(True).alias("own"))
 
 
 def learn_templates(pages: DataFrame) -> DataFrame:
-    """(host, parts, template, purity, good) for every distinct path pattern.
+    """(host, parts, template, purity) for every distinct path.
 
     ``pages`` has ``host``, ``parts`` and ``label`` (1 good, 0 bad, null unknown).  In a
-    template, ``*`` is any value, and ``#`` one with a digit where other values are ``*``.
+    template, ``#`` is any value with a digit and ``*`` any other.
     """
     known, good = F.count("label"), F.coalesce(F.sum("label"), F.lit(0))
-    paths = pages.groupBy("host", "parts").agg(known.alias("n"), good.alias("good"))
-
-    placed = paths.select("host", "parts", "n", "good", F.posexplode_outer("parts").alias("at", "part"))
-    placed = placed.withColumn("above", F.expr("slice(parts, 1, coalesce(at, 0))"))
-    crowded, own = _own_branches(placed)
-    numbered = F.col("variable") & F.col("own") & (F.col("part") == "*")
-    part = F.when(numbered, "#").when(F.col("variable") & F.col("own").isNull(), "*").otherwise(F.col("part"))
-    named = (
-        placed.join(crowded, ["host", "above"], "left")
-        .join(own, ["host", "above", "part"], "left")
-        .groupBy("host", "parts")
-        .agg(F.first("n").alias("n"), F.first("good").alias("good"), F.collect_list(F.struct("at", part.alias("part"))).alias("all"))
-        .withColumn("template", F.concat(F.lit("/"), F.array_join(F.array_sort("all")["part"], "/")))
-        .drop("all")
-    )
+    paths = pages.groupBy("host", "parts").agg(F.count(F.lit(1)).alias("pages"), known.alias("n"), good.alias("good"))
+    # First by the exact parts above, where only labels count; then places with the same general parts above are one.
+    general = _generalised(paths, "parts", 2.0).withColumnRenamed("names", "general")
+    named = _generalised(general, "general", FREQUENT).withColumn("template", F.concat(F.lit("/"), F.array_join("names", "/")))
     templates = named.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
 
-    # Templates of one shape have wildcards in the same places.
-    shape = F.regexp_replace("template", r"[^/*][^/]*", "-")
+    # Templates of one shape have the same wildcards in the same places.
+    shape = F.regexp_replace("template", r"[^/*#][^/]*|[*#][^/]+", "-")
     alike, of_host = Window.partitionBy("host", "shape"), Window.partitionBy("host")
-    share = F.sum("good").over(alike) / F.greatest(F.sum("n").over(alike), F.lit(1))
-    error = F.sqrt(share * (1 - share) / F.greatest("n", F.lit(1)))
-    alone = (F.col("n") > 0) & (F.abs(F.col("good") / F.greatest("n", F.lit(1)) - share) > DIFFERENT * error)
-    templates = templates.withColumn("shape", shape).withColumn("alone", alone)
+    templates = templates.withColumn("shape", shape)
+    apart = _stands_apart(F.col("n"), F.col("good"), F.sum("n").over(alike), F.sum("good").over(alike))
+    templates = templates.withColumn("alone", apart)
 
     def merged(c: str) -> Column:
         together = F.sum(F.when(~F.col("alone"), F.col(c))).over(alike)
@@ -146,7 +143,7 @@ def judge_urls(
     known = F.when(F.col(label).isin(0, 1), F.col(label)).cast("int")
     split = pages.select(
         F.col(page_id).alias("page_id"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), known.alias("label")
-    ).withColumn("parts", _parts(F.col("path")))
+    ).withColumn("parts", F.filter(F.split("path", "/"), lambda p: p != ""))
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     learnt = F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow")
     return (

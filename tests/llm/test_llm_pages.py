@@ -133,6 +133,17 @@ def test_a_bad_section_is_blocked_however_many_a_host_has(spark, sections):
     assert blocked == {f"/casino/{k}" for k in range(12)} | {"/casino/new7"} | {f"/{k}/x" for k in range(12)}
 
 
+@pytest.mark.parametrize("sections", [20, 21, 200])
+def test_few_labels_decide_alike_at_every_number_of_sections(spark, sections):
+    name = lambda i: "s" + "".join(chr(97 + int(d)) for d in str(100 + i))
+    rows = [(f"{name(i)}/{k}", int((i + 7 * k) % 10 > 2)) for i in range(sections) for k in range(10)]
+    rows += [(f"casino/{k}", 0) for k in range(6)] + [(f"casino24/{k}", 0) for k in range(20)]
+    rows += [(f"news24/{k}", 1) for k in range(20)] + [(f"user{k}/pills/x", 0) for k in range(40)] + [(f"user{k}/blog/x", 1) for k in range(40)]
+    pages = spark.createDataFrame([(i, f"http://a.example/{p}", label) for i, (p, label) in enumerate(rows)], "page_id long, url string, label int")
+    blocked = {r.path for r in judge_urls(pages, []).collect() if r.verdict == "block"}
+    assert blocked == {f"/{p}" for p, _ in rows if p.startswith("casino") or "/pills/" in p}
+
+
 def changes(spark, *rows):
     return spark.createDataFrame(rows, "source string, lang string, tokenizer string, change string, n_tokens long, old_tokens long")
 
