@@ -3,10 +3,9 @@
 Paths of a host that differ only in a variable part (an id, a date, a title) are one
 template.  Each value in a place of the tree is first judged by its labels: if its share
 of good ones differs significantly from that of its place, it stays a branch of its own,
-be it a word or a number, and however many values the place has.  So do values that many
-pages of the place have; all others become a wildcard.  Templates of one shape whose
-share of good labels does not differ significantly are merged.  A template is blocked if
-its purity, the share of good labels smoothed towards its host's, is below one half.
+be it a word or a number, and however many values the place has.  All others are merged
+into a wildcard, with what is below them.  A template is blocked if its purity, the share
+of good labels smoothed towards its host's, is below one half.
 
 Everything is DataFrame expressions.  Statistics are aggregated per host and template
 before any join, so a host with a third of all pages stays a handful of rows.
@@ -20,8 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Share of a place's pages from which a value keeps its name.
-FREQUENT = 0.05
+from starmart.llm.shared import stored
+
 # Labels that the prior of the host (and of all hosts) weighs as much as.
 SMOOTHING = 10.0
 # Labels stand apart if a share of their own makes them so much likelier (as a natural
@@ -68,28 +67,29 @@ def _stands_apart(n: Column, good: Column, all_n: Column, all_good: Column) -> C
     return (n >= MIN_LABELS) & (gain > DIFFERENT)
 
 
-def _generalised(paths: DataFrame, above: str, frequent: float) -> DataFrame:
+def _generalised(paths: DataFrame, above: str, name_single: bool) -> DataFrame:
     """``paths`` with ``names``: their parts, variable ones as ``#`` (with a digit) or ``*``.
 
     A place is a host and the first parts of ``above``.  A value keeps its name if its
-    labels stand apart or it is on the share ``frequent`` of the place's pages.
+    labels stand apart or, with ``name_single``, if it is the only one of its place.
     """
     placed = paths.select("*", F.posexplode_outer("parts").alias("at", "part"))
     placed = placed.withColumn("place", F.slice(above, F.lit(1), F.coalesce("at", F.lit(0))))
-    totals = [F.sum(c).alias(c) for c in ("pages", "n", "good")]
-    values = placed.filter("part is not null").groupBy("host", "place", "part").agg(*totals)
-    places = values.groupBy("host", "place").agg(*(F.sum(c).alias(f"all_{c}") for c in ("pages", "n", "good")))
+    values = placed.filter("part is not null").groupBy("host", "place", "part").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    places = values.groupBy("host", "place").agg(
+        F.count(F.lit(1)).alias("values"), F.sum("n").alias("all_n"), F.sum("good").alias("all_good")
+    )
     apart = _stands_apart(*map(F.col, ("n", "good", "all_n", "all_good")))
     kept = (
         values.join(places, ["host", "place"])
-        .filter(apart | (F.col("pages") >= frequent * F.col("all_pages")))
+        .filter(apart | (F.lit(name_single) & (F.col("values") == 1)))
         .select("host", "place", "part", F.lit(True).alias("kept"))
     )
     name = F.when(F.col("kept"), F.col("part")).when(F.col("part").rlike("[0-9]"), "#").when(F.col("part").isNotNull(), "*")
     return (
         placed.join(kept, ["host", "place", "part"], "left")
         .groupBy("host", "parts")
-        .agg(*(F.first(c).alias(c) for c in ("pages", "n", "good")), F.collect_list(F.struct("at", name.alias("name"))).alias("all"))
+        .agg(F.first("n").alias("n"), F.first("good").alias("good"), F.collect_list(F.struct("at", name.alias("name"))).alias("all"))
         .withColumn("names", F.array_compact(F.array_sort("all")["name"]))
         .drop("all")
     )
@@ -102,32 +102,19 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     template, ``#`` is any value with a digit and ``*`` any other.
     """
     known, good = F.count("label"), F.coalesce(F.sum("label"), F.lit(0))
-    paths = pages.groupBy("host", "parts").agg(F.count(F.lit(1)).alias("pages"), known.alias("n"), good.alias("good"))
-    # First by the exact parts above, where only labels count; then places with the same general parts above are one.
-    general = _generalised(paths, "parts", 2.0).withColumnRenamed("names", "general")
-    named = _generalised(general, "general", FREQUENT).withColumn("template", F.concat(F.lit("/"), F.array_join("names", "/")))
-    templates = named.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-
-    # Templates of one shape have the same wildcards in the same places.
-    shape = F.regexp_replace("template", r"[^/*#][^/]*|[*#][^/]+", "-")
-    alike, of_host = Window.partitionBy("host", "shape"), Window.partitionBy("host")
-    templates = templates.withColumn("shape", shape)
-    apart = _stands_apart(F.col("n"), F.col("good"), F.sum("n").over(alike), F.sum("good").over(alike))
-    templates = templates.withColumn("alone", apart)
+    paths = pages.groupBy("host", "parts").agg(known.alias("n"), good.alias("good"))
+    # First by the exact parts above; then places with the same general parts above are one.
+    general = stored(_generalised(paths, "parts", False).withColumnRenamed("names", "general"), "url-paths")
+    named = _generalised(general, "general", True).withColumn("template", F.concat(F.lit("/"), F.array_join("names", "/")))
+    named = stored(named.select("host", "parts", "template", "n", "good"), "url-templates")
 
-    def merged(c: str) -> Column:
-        together = F.sum(F.when(~F.col("alone"), F.col(c))).over(alike)
-        return F.when(F.col("alone"), F.col(c)).otherwise(together)
-
-    everywhere = pages.agg((good + SMOOTHING) / (known + SMOOTHING)).scalar()
+    templates = named.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    everywhere = named.agg((F.coalesce(F.sum("good"), F.lit(0)) + SMOOTHING) / (F.coalesce(F.sum("n"), F.lit(0)) + SMOOTHING)).scalar()
+    of_host = Window.partitionBy("host")
     host_share = (F.sum("good").over(of_host) + SMOOTHING * F.col("everywhere")) / (F.sum("n").over(of_host) + SMOOTHING)
-    purity = (F.col("merged_good") + SMOOTHING * F.col("host_share")) / (F.col("merged_n") + SMOOTHING)
-    judged = (
-        templates.withColumn("everywhere", everywhere)
-        .select("host", "template", merged("n").alias("merged_n"), merged("good").alias("merged_good"), host_share.alias("host_share"))
-        .select("host", "template", purity.alias("purity"))
-    )
-    return named.select("host", "parts", "template").join(judged, ["host", "template"])
+    purity = (F.col("good") + SMOOTHING * F.col("host_share")) / (F.col("n") + SMOOTHING)
+    judged = templates.withColumn("everywhere", everywhere).withColumn("host_share", host_share)
+    return named.select("host", "parts", "template").join(judged.select("host", "template", purity.alias("purity")), ["host", "template"])
 
 
 def judge_urls(
