@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components
+from starmart.session import stored
+
+# Where the (customer_id, group_id) table of merged records is, under the checkpoint folder.
+GROUPS_TABLE = "customer-groups"
 
 
 def customer_identity_groups(customers: DataFrame) -> DataFrame:
@@ -26,11 +30,12 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
 def customer_golden_records(customers: DataFrame) -> DataFrame:
     """One record per identity group: for each column the value most of its records carry.
 
-    Ties go to the smallest value.  Equal records count once; records without a
+    The table that leads from every customer id to its group is written first.  Ties
+    go to the smallest value.  Equal records count once; records without a
     customer id are left out.
     """
     columns = [c for c in customers.columns if c != "customer_id"]
-    groups = customer_identity_groups(customers).select("customer_id", "group_id")
+    groups = stored(customer_identity_groups(customers).select("customer_id", "group_id"), GROUPS_TABLE)
     records = customers.filter("customer_id is not null").distinct().join(groups, "customer_id")
     sizes = records.groupBy("group_id").agg(
         F.count_distinct("customer_id").alias("n_ids"), F.count(F.lit(1)).alias("n_records")

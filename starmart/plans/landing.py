@@ -127,7 +127,7 @@ def refresh_drops(
     published = {"fact_orders": publish("fact_orders", fact)} if "fact_orders" in files else {}
     source = published.get("fact_orders", fact)
     others = {
-        "dim_customers": lambda: mart.dim_customers(customers, as_of_literal(as_of)),
+        "dim_customers": lambda: mart.dim_customers(customers, as_of_literal(as_of), date_columns=date_columns),
         "dim_products": lambda: mart.dim_products(products, drop_inactive=drop_inactive, date_columns=date_columns),
         "summary_by_region": lambda: mart.summary_by_region(source, within=[FOLDER]),
         "summary_by_product": lambda: mart.summary_by_product(source, within=[FOLDER]),

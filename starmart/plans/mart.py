@@ -199,15 +199,16 @@ def fact_orders(
     return add_measures(fact, threshold)
 
 
-def dim_customers(customers: DataFrame, as_of=None) -> DataFrame:
+def dim_customers(customers: DataFrame, as_of=None, *, date_columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """Every customer record with parsed ``join_date`` and ``customer_tenure_days``.
 
-    ``as_of`` is fixed once per run (a datetime, date or text; now when None).
+    ``as_of`` is fixed once per run (a datetime, date or text; now when None).  Where
+    ``date_columns`` leave ``join_date`` out, it stays text; the tenure is the same.
     """
     validate_inputs({"customers": customers}, {"customers": REQUIRED_COLUMNS["customers"]})
     as_of_col = as_of if not isinstance(as_of, (str, dt.date, type(None))) else as_of_literal(as_of)
-    df = parse_dates(customers)
-    return df.withColumn("customer_tenure_days", tenure_days(F.col("join_date"), as_of_col))
+    df = parse_dates(customers.withColumn("__joined", F.col("join_date")), (*date_columns, "__joined"))
+    return df.withColumn("customer_tenure_days", tenure_days(F.col("__joined"), as_of_col)).drop("__joined")
 
 
 def dim_products(

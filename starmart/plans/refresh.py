@@ -33,22 +33,27 @@ from starmart.plans.mart import (
     summary_by_rep,
     validate_inputs,
 )
+from starmart.session import stored
 from starmart.sources.csv import INPUT_SCHEMAS, MISSING_TOKENS, read_directory, read_objects, read_tables
 from starmart.sources.sinks import read_table, stage_tables, write_table
 
 INPUT_NAMES = ("sales", "customers", "products")
 
 
-def _norm(path: str) -> str:
-    """The path without a local scheme, ending in one slash."""
-    return re.sub(r"^file:/+", "/", path.rstrip("/")) + "/"
+def _absolute(path: str) -> str:
+    """The path with its file system and working folder, without ``..``, ending in one slash."""
+    context = SparkSession.active().sparkContext
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    full = found.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(found)
+    return full.toString().rstrip("/") + "/"
 
 
 def check_no_overlap(outputs: list[str], inputs: list[str]) -> None:
     """Refuse output paths inside, or containing, an input path (reads are lazy)."""
+    places = {path: _absolute(path) for path in {*outputs, *inputs}}
     for o in outputs:
         for i in inputs:
-            a, b = _norm(o), _norm(i)
+            a, b = places[o], places[i]
             if a.startswith(b) or b.startswith(a):
                 raise ValueError(f"output path {o} overlaps input path {i}")
 
@@ -80,7 +85,8 @@ def build_mart(
     """
     validate_inputs(tables)
     sales, customers, products = (tables[n] for n in INPUT_NAMES)
-    fact = fact_orders(sales, customers, products, threshold=threshold, drop_inactive=drop_inactive)
+    # Written once, since four tables and the audit read it.
+    fact = stored(fact_orders(sales, customers, products, threshold=threshold, drop_inactive=drop_inactive), "fact")
     as_of_col = as_of_literal(as_of)
     out = {
         "fact_orders": fact,
@@ -143,7 +149,7 @@ def refresh_tables(
                 f.result()
             summarized = read_table(spark, path, fact.schema, fmt)
         built = {
-            "dim_customers": lambda: dim_customers(customers, as_of_col),
+            "dim_customers": lambda: dim_customers(customers, as_of_col, date_columns=date_columns),
             "dim_products": lambda: dim_products(products, drop_inactive=drop_inactive, date_columns=date_columns),
             "summary_by_region": lambda: summary_by_region(summarized),
             "summary_by_product": lambda: summary_by_product(summarized),

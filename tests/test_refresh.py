@@ -19,7 +19,11 @@ def test_refresh_is_repeatable_and_published_tables_read_back(spark, data_dir, t
                           "summary_by_region", "summary_by_product", "summary_by_rep"}
 
 
-def test_overlapping_output_is_refused():
+def test_overlapping_output_is_refused(spark):
+    here = os.path.basename(os.getcwd())
+    for output, source in [("in/mart", "in"), ("x/../in", "in"), (f"{os.getcwd()}/in", "in"), (f"../{here}/in/a", f"file://{os.getcwd()}/in")]:
+        with pytest.raises(ValueError):
+            check_no_overlap([output], [source])
     with pytest.raises(ValueError):
         check_no_overlap(["/data/in/out"], ["/data/in"])
     check_no_overlap(["/data/out"], ["/data/in/x.parquet"])
