@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.shared import Shared
+from starmart.llm.shared import Shared, stored
 from starmart.llm.text import texts
 
 # Letters and digits in lower case; every other ASCII character separates words.
@@ -51,7 +51,7 @@ def _words(text: bytes) -> list[bytes]:
 class BenchmarkIndex:
     """All distinct windows of the benchmark items, sorted, with the places they come from."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
         self.window = window
         self.vocabulary: dict[bytes, int] = {}
         places: dict[tuple[int, ...], list[tuple[int, int]]] = defaultdict(list)
@@ -138,7 +138,7 @@ class BenchmarkIndex:
             change = np.zeros(len(part) + 1, dtype=np.int64)
             np.add.at(change, a, 1)
             np.add.at(change, a + self.lengths[w], -1)
-            items = sorted({self.names[item] for x in np.unique(w) for item, _ in self.places[x]})
+            items = sorted({self.names[item] for x in np.unique(w) for item, _ in self.places[x]} - {None})
             results.append((len(part), int((np.cumsum(change[:-1]) > 0).sum()), items, self.matches(a, w)))
         return results
 
@@ -149,13 +149,14 @@ def benchmark_index(
     """The index of a benchmark of at most ``largest`` bytes of text.
 
     Items shorter than ``window`` words count as one window; items without words
-    never occur.  Items that share an id are one item in the results.
+    never occur.  Items that share an id are one item in the results.  An item without
+    an id is found, but not listed.
     """
     size = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
     if size > largest:
         raise BenchmarkTooLarge(f"{size} bytes of benchmark text; one index takes {largest}")
     rows = benchmark.select(F.col(item_id).cast("string"), F.col(text).cast("binary")).collect()
-    return BenchmarkIndex(sorted((str(r[0]), bytes(r[1] or b"")) for r in rows), window)
+    return BenchmarkIndex(sorted(((r[0], bytes(r[1] or b"")) for r in rows), key=lambda r: (r[0] or "", r[1])), window)
 
 
 def contamination(spark: SparkSession, text: Column, index: BenchmarkIndex) -> Column:
@@ -176,6 +177,49 @@ def contamination(spark: SparkSession, text: Column, index: BenchmarkIndex) -> C
     return search(text)
 
 
+def _slices(benchmark: DataFrame, text: str, largest: int) -> list[DataFrame]:
+    """The benchmark in parts that one index takes each."""
+    size = benchmark.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    count = 1 + 4 * size // largest if size > largest else 1
+    return [benchmark.filter(F.pmod(F.xxhash64(text), F.lit(count)) == part) for part in range(count)]
+
+
+def _merged(one: Column, other: Column) -> Column:
+    """What two parts of a benchmark found in a text; words that both hit count once."""
+    matches = F.array_sort(F.concat(one["matches"], other["matches"]), lambda a, b: a["start"] - b["start"])
+    nothing = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("hit"))
+
+    def add(done: Column, match: Column) -> Column:
+        end = match["start"] + match["words"]
+        new = F.greatest(end - F.greatest(done["end"], match["start"]), F.lit(0))
+        return F.struct(F.greatest(done["end"], end).alias("end"), (done["hit"] + new).alias("hit"))
+
+    return F.struct(
+        one["n_words"].alias("n_words"), F.aggregate(matches, nothing, add)["hit"].alias("n_hit"),
+        F.array_sort(F.array_union(one["items"], other["items"])).alias("items"), matches.alias("matches"),
+    )
+
+
+def with_contamination(
+    docs: DataFrame, benchmark: DataFrame, into: str, text: str = "text", item_id: str = "item_id", window: int = 10,
+    largest: int = LARGEST_BENCHMARK,
+) -> DataFrame:
+    """``docs`` with a column ``into``, as :func:`contamination` returns it, for a benchmark of any size.
+
+    A benchmark over ``largest`` bytes is searched in slices, one pass over the
+    documents for each, so a task never holds more than one slice.
+    """
+    found = None
+    for mine in _slices(benchmark, text, largest):
+        here = contamination(docs.sparkSession, F.col(text), benchmark_index(mine, item_id, text, window, largest))
+        if found is None:
+            found = docs.withColumn(into, here)
+        else:
+            both = stored(found, "benchmark-slices").withColumn("__here", here)
+            found = both.withColumn(into, _merged(F.col(into), F.col("__here"))).drop("__here")
+    return found
+
+
 def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", window: int = 10,
     largest: int = LARGEST_BENCHMARK,
@@ -185,10 +229,7 @@ def remove_contaminated(
     A benchmark over ``largest`` bytes is checked in slices, one pass over the
     documents for each.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = 1 + 4 * size // largest if size > largest else 1
-    for part in range(slices):
-        mine = benchmark.filter(F.pmod(F.xxhash64("text"), F.lit(slices)) == part)
+    for mine in _slices(benchmark, text, largest):
         index = benchmark_index(mine, item_id, "text", window, largest)
         docs = docs.filter(contamination(docs.sparkSession, F.col(text), index)["n_hit"] == 0)
     return docs

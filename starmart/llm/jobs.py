@@ -15,7 +15,7 @@ from starmart.io import read_parquet_table
 from starmart.llm import simhash
 from starmart.llm.byte_bpe import Codec, token_count
 from starmart.llm.compression_quality import CompressionModel, fit, quality_score
-from starmart.llm.decontamination import benchmark_index, contamination
+from starmart.llm.decontamination import with_contamination
 from starmart.llm.html_text import extract_text
 from starmart.llm.katz_backoff import score_texts
 from starmart.llm.quality_rules import score_quality
@@ -137,9 +137,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
-    index = benchmark_index(read_parquet_table(spark, base, "benchmark"))
-    docs = read_parquet_table(spark, base, "documents")
-    found = docs.select("doc_id", contamination(spark, F.col("text"), index).alias("c"))
+    docs = read_parquet_table(spark, base, "documents").select("doc_id", "text")
+    found = with_contamination(docs, read_parquet_table(spark, base, "benchmark"), "c")
     return found.select(
         "doc_id", "c.n_words", "c.n_hit", F.size("c.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("c.items", ",").cast("binary"), 256).alias("items_sha256"),

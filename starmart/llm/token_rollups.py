@@ -72,7 +72,8 @@ class TokenRollup:
         If two writers committed one batch at the same time, one of them counts.  Keys
         whose documents are all withdrawn stay, with zero totals.
         """
-        counted = [self._names("commits", batch)[0] for batch in self._names("commits")]
+        # A commit that stopped before its marker leaves an empty folder, which counts for nothing.
+        counted = [attempts[0] for batch in self._names("commits") if (attempts := self._names("commits", batch))]
         if not counted:
             return self.spark.createDataFrame([], SCHEMA)
         changes = self.spark.read.schema(SCHEMA).parquet(*[f"{self.folder}/changes/{a}" for a in counted])

@@ -185,16 +185,29 @@ def test_benchmark_passages_match_a_window_scan(spark, docs, rows, nothing):
         assert (r.c.n_words, r.c.n_hit, r.c["items"]) == (len(words), len(hit), sorted(ids))
         for m in r.c.matches:
             assert set(range(m.start, m.start + m.words)) <= hit
-    clean = {r.doc_id for r in found if r.c.n_hit == 0}
+    short = benchmark.filter("length(text) < 100 or text is null")
+    results = []
     for largest in (1 << 20, 109):  # in one pass and in slices
-        kept = decontamination.remove_contaminated(docs, benchmark.filter("length(text) < 100 or text is null"), largest=largest)
-        assert clean <= {r.doc_id for r in kept.select("doc_id").collect()}
+        marked = decontamination.with_contamination(docs, short, "c", largest=largest).select("doc_id", "c").collect()
+        results.append({(r.doc_id, r.c.n_words, r.c.n_hit, tuple(r.c["items"]), frozenset(r.c.matches)) for r in marked})
+        clean = {r.doc_id for r in marked if r.c.n_hit == 0}
+        kept = decontamination.remove_contaminated(docs, short, largest=largest)
+        assert {r.doc_id for r in kept.select("doc_id").collect()} == clean
+        assert {r.doc_id for r in found if r.c.n_hit == 0} <= clean < set(source)
+    assert results[0] == results[1]
     assert decontamination.remove_contaminated(nothing, benchmark).count() == 0
     assert decontamination.remove_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     with pytest.raises(decontamination.BenchmarkTooLarge):
         decontamination.benchmark_index(benchmark, largest=10)
 
 
+def test_an_item_without_an_id_is_found_but_not_listed(spark):
+    benchmark = spark.createDataFrame([(None, "one two"), ("b", "two three")], "item_id string, text string")
+    docs = spark.createDataFrame([("one two",), ("one two three",)], "text string")
+    found = [r.c for r in decontamination.with_contamination(docs, benchmark, "c").collect()]
+    assert [(c.n_hit, c["items"]) for c in found] == [(2, []), (3, ["b"])]
+
+
 def test_longest_match_is_followed_past_the_window(spark):
     passage = " ".join(f"w{i}" for i in range(30))
     index = decontamination.BenchmarkIndex([("a", passage.encode())], 10)

@@ -164,6 +164,9 @@ def test_a_batch_that_stopped_before_its_commit_does_not_count(spark):
     rollup = TokenRollup(spark, work_path(spark, "rollup-test"))
     batch = changes(spark, ("s", "en", "v1", "insert", 10, None))
     batch.selectExpr("source", "lang", "tokenizer", "1L n_docs", "10L n_tokens").write.parquet(f"{rollup.folder}/changes/left-over")
+    folder, files = rollup._path("commits", "a")  # a commit that stopped before its marker
+    files.mkdirs(folder)
+    assert rollup.totals().count() == 0
     assert rollup.commit("a", batch)
     assert [tuple(r) for r in rollup.totals().collect()] == [("s", "en", "v1", 1, 10)]
 
