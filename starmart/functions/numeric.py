@@ -43,9 +43,11 @@ def exact_sum(c: Column | str, scale_type: T.DecimalType = MONEY) -> Column:
     """Sum of a double column as an exact decimal, 0 when every value is null.
 
     The values are first taken to ``scale_type`` (cents for money), so the total
-    is the same however the rows are partitioned or merged.
+    is the same however the rows are partitioned or merged.  A value that the decimal
+    type cannot hold, such as an amount of 1e40 from a broken cell, is left out; the
+    rows themselves keep it.
     """
-    return F.coalesce(F.sum(_col(c).cast(scale_type)), F.lit(0).cast(scale_type))
+    return F.coalesce(F.sum(_col(c).try_cast(scale_type)), F.lit(0).cast(scale_type))
 
 
 def decimal_round2(c: Column | str) -> Column:

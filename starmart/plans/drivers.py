@@ -52,28 +52,28 @@ def revenue_reconciliation(sales: DataFrame, fact: DataFrame) -> DataFrame:
     for a null group key.
     """
     summaries = {"summary_by_region": REGION_KEYS, "summary_by_product": PRODUCT_KEYS, "summary_by_rep": REP_KEYS}
-    n, revenue = F.count(F.lit(1)).alias("n"), exact_sum("revenue").alias("revenue")
+    every = list(summaries)
     keyless = F.expr("order_id is null or product_id is null")
-    lines = priced_lines(sales)
 
-    def share(rows: DataFrame, names: list[str], *steps: tuple[int, int]) -> DataFrame:
-        """The rows' totals, counted with a sign in each of the steps."""
-        places = F.array(*[F.struct(F.lit(name).alias("s"), F.lit(step).alias("t"), F.lit(sign).alias("g")) for name in names for step, sign in steps])
-        return rows.agg(n, revenue).select("n", "revenue", F.explode(places).alias("at"))
+    def shares(rows: DataFrame, *parts: tuple[Column, list[str], list[tuple[int, int]]]) -> DataFrame:
+        """Totals of the rows that meet each condition, in one pass, counted with a sign in each of its steps."""
+        found = []
+        for where, names, steps in parts:
+            places = [F.struct(F.lit(name).alias("s"), F.lit(step).alias("t"), F.lit(sign).alias("g")) for name in names for step, sign in steps]
+            revenue = exact_sum(F.when(where, F.col("revenue")))
+            found.append(F.struct(F.count_if(where).alias("n"), revenue.alias("revenue"), F.array(*places).alias("places")))
+        return rows.agg(F.array(*found).alias("found")).select(F.inline("found")).select("n", "revenue", F.explode("places").alias("at"))
 
-    every = list(summaries)
-    parts = [
-        share(priced_lines(dedupe_sales_latest(sales)), every, (1, 1), (3, -1)),
-        share(lines.filter(keyless), every, (2, 1), (3, -1)),
-        share(lines, every, (3, 1), (4, -1)),
-        share(fact, every, (4, 1)),
-    ]
-    for name, keys in summaries.items():
-        covered = F.expr(" and ".join(f"{k} is not null" for k in keys))
-        parts += [share(fact.filter(~covered), [name], (5, -1)), share(fact.filter(covered), [name], (6, 1))]
-    together = parts[0]
-    for part in parts[1:]:
-        together = together.union(part)
+    covered = {name: F.expr(" and ".join(f"{k} is not null" for k in keys)) for name, keys in summaries.items()}
+    together = (
+        shares(priced_lines(dedupe_sales_latest(sales)), (F.lit(True), every, [(1, 1), (3, -1)]))
+        .union(shares(priced_lines(sales), (keyless, every, [(2, 1), (3, -1)]), (F.lit(True), every, [(3, 1), (4, -1)])))
+        .union(shares(
+            fact, (F.lit(True), every, [(4, 1)]),
+            *((~where, [name], [(5, -1)]) for name, where in covered.items()),
+            *((where, [name], [(6, 1)]) for name, where in covered.items()),
+        ))
+    )
     return together.groupBy(F.col("at.s").alias("summary_name"), F.col("at.t").alias("step")).agg(
         F.sum(F.col("n") * F.col("at.g")).alias("n_lines"),
         decimal_round2(F.sum((F.col("revenue") * F.col("at.g")).cast(MONEY))).alias("revenue"),

@@ -31,7 +31,7 @@ def _not_null(*cols: str):
 
 
 def _dec(c: str):
-    return F.col(c).cast(MONEY)
+    return F.col(c).try_cast(MONEY)
 
 
 def monthly_revenue_by_region(fact: DataFrame) -> DataFrame:

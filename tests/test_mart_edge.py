@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starmart.plans import mart
 from starmart.plans.refresh import build_mart
@@ -106,6 +107,13 @@ def test_empty_sales(spark, inputs):
     assert mart.fact_orders(empty, inputs["customers"], inputs["products"]).count() == 0
 
 
+def test_an_amount_too_large_for_exact_sums_does_not_stop_a_summary(inputs):
+    price = F.when(F.col("order_id") == "sale2", 1e40).otherwise(F.col("unit_price"))
+    fact = mart.fact_orders(inputs["sales"].withColumn("unit_price", price), inputs["customers"], inputs["products"])
+    revenue = {(r.region, r.order_quarter): (r.total_orders, r.total_revenue) for r in mart.summary_by_region(fact).collect()}
+    assert revenue == {("N", 1): (1, 15.0), ("N", 2): (2, 7.6), ("S", 2): (1, 15.0)}
+
+
 def test_build_mart_is_repeatable(inputs):
     _, a = build_mart(inputs, as_of=AS_OF)
     _, b = build_mart(inputs, as_of=AS_OF)
