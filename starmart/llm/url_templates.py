@@ -77,14 +77,14 @@ def _generalised(paths: DataFrame, above: str, name_single: bool) -> DataFrame:
     placed = placed.withColumn("place", F.slice(above, F.lit(1), F.coalesce("at", F.lit(0))))
     values = placed.filter("part is not null").groupBy("host", "place", "part").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     places = values.groupBy("host", "place").agg(
-        F.count(F.lit(1)).alias("values"), F.sum("n").alias("all_n"), F.sum("good").alias("all_good")
+        F.count(F.lit(1)).alias("values"), F.min("part").alias("single"), F.sum("n").alias("all_n"), F.sum("good").alias("all_good")
     )
     apart = _stands_apart(*map(F.col, ("n", "good", "all_n", "all_good")))
-    kept = (
-        values.join(places, ["host", "place"])
-        .filter(apart | (F.lit(name_single) & (F.col("values") == 1)))
-        .select("host", "place", "part", F.lit(True).alias("kept"))
-    )
+    # Most values have too few labels to stand apart, so few are left of a large place.
+    kept = values.filter(F.col("n") >= MIN_LABELS).join(places, ["host", "place"]).filter(apart).select("host", "place", "part")
+    if name_single:
+        kept = kept.union(places.filter("values = 1").select("host", "place", "single"))
+    kept = kept.withColumn("kept", F.lit(True))
     name = F.when(F.col("kept"), F.col("part")).when(F.col("part").rlike("[0-9]"), "#").when(F.col("part").isNotNull(), "*")
     return (
         placed.join(kept, ["host", "place", "part"], "left")
