@@ -18,7 +18,7 @@ from starmart.io import INPUT_FILES, read_inputs, read_parquet_table
 from starmart.operators.audit import column_widths as _column_widths
 from starmart.operators.audit import filter_audit as _filter_audit
 from starmart.operators.audit import table_shapes as _table_shapes
-from starmart.plans import asof, baskets, drivers, history, identity, mart, models, quality, reports, sketches
+from starmart.plans import asof, baskets, buyers, drivers, history, identity, mart, matching, models, quality, reports, sketches, survival
 from starmart.plans.lines import priced_lines
 from starmart.plans.refresh import build_mart as _build_mart
 from starmart.plans.refresh import refresh_tables
@@ -417,3 +417,21 @@ def quarantine_drop_records(spark, base):
     return held.select("folder", "file_name", "line_no", F.explode("problems").alias("p")).select(
         "folder", "file_name", "line_no", "p.column_name", "p.value"
     )
+
+
+def customer_fuzzy_matches(spark, base):
+    """Pairs of customer ids that are probably one party under differently spelt names."""
+    return matching.fuzzy_matches(read_inputs(spark, base)["customers"])
+
+
+def distinct_customers_any_period(spark, base):
+    """Estimated distinct buyers of every run of whole months from 2022 to 2025, from daily summaries."""
+    store = work_path(spark, "buyer-days")
+    buyers.add_buyers(spark, store, read_inputs(spark, base)["sales"], 0)
+    return buyers.distinct_buyers(spark, store, buyers.month_periods(spark, dt.date(2022, 1, 1), dt.date(2025, 12, 31)))
+
+
+def customer_survival(spark, base):
+    """Share of trade accounts still buying after so many days, per segment."""
+    accounts, orders = (read_parquet_table(spark, base, t) for t in ("trade_accounts", "account_orders"))
+    return survival.account_survival(accounts, orders, AS_OF.date())

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("order_feed", "customer_master", "product_catalog", "landing_files")
+TABLES = ("order_feed", "customer_master", "product_catalog", "landing_files", "trade_accounts", "account_orders")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
