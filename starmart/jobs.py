@@ -18,7 +18,7 @@ from starmart.io import INPUT_FILES, read_inputs, read_parquet_table
 from starmart.operators.audit import column_widths as _column_widths
 from starmart.operators.audit import filter_audit as _filter_audit
 from starmart.operators.audit import table_shapes as _table_shapes
-from starmart.plans import asof, baskets, buyers, drivers, history, identity, mart, matching, models, quality, reports, sketches, survival
+from starmart.plans import asof, baskets, buyers, dependencies, drivers, history, identity, mart, matching, models, quality, reports, sequences, sketches, survival
 from starmart.plans.lines import priced_lines
 from starmart.plans.refresh import build_mart as _build_mart
 from starmart.plans.refresh import refresh_tables
@@ -435,3 +435,13 @@ def customer_survival(spark, base):
     """Share of trade accounts still buying after so many days, per segment."""
     accounts, orders = (read_parquet_table(spark, base, t) for t in ("trade_accounts", "account_orders"))
     return survival.account_survival(accounts, orders, AS_OF.date())
+
+
+def purchase_sequences(spark, base):
+    """Orders in which at least a fifth of all customers move from one category to the next."""
+    return sequences.purchase_sequences(_fact(spark, base))
+
+
+def column_dependencies(spark, base):
+    """Columns of the customer master that determine others, with at most 1% of exceptions."""
+    return dependencies.column_dependencies(read_inputs(spark, base)["customers"])
