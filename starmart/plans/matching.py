@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import spread
+
 MAX_EDITS = 2
 # Names of more characters than this are filed under their thirds.
 LONG_NAME = 40
@@ -69,9 +71,7 @@ def fuzzy_matches(customers: DataFrame) -> DataFrame:
     digits.  Records without an id or a name, and blank cities, match nothing.
     """
     members = _members(customers)
-    names = members.select("name", "block", "place").distinct()
-    # A name makes hundreds of keys, so names are spread over more tasks than their own size asks for.
-    names = names.repartition(int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "place")
+    names = spread(members.select("name", "block", "place").distinct(), "place")
     short = names.filter(F.length("name") <= LONG_NAME + MAX_EDITS).select("place", F.explode(F.expr(_REMAINDERS)).alias("key"))
     long = names.filter(F.length("name") > LONG_NAME)
     thirds = long.select("place", F.explode(F.expr(_THIRDS)).alias("key"))

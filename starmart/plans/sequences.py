@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import stored
+from starmart.session import spread, stored
 
 SEPARATOR = " > "
 
@@ -43,7 +43,7 @@ def purchase_sequences(fact: DataFrame, min_share: float = 0.2) -> DataFrame:
         followed = grown.join(counts.select("sequence"), "sequence", "left_semi")
         later = F.get(F.filter("days", lambda day: day > F.col("done")), 0)
         grown = (
-            followed.join(history, "customer_id")
+            spread(followed, "customer_id", "sequence").join(history, "customer_id")
             .select("customer_id", F.concat("sequence", F.array("category")).alias("sequence"), later.alias("done"))
             .filter("done is not null")
         )
