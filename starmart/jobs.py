@@ -23,6 +23,7 @@ from starmart.plans.lines import priced_lines
 from starmart.plans.refresh import build_mart as _build_mart
 from starmart.plans.refresh import refresh_tables
 from starmart.plans.screening import screen_drops
+from starmart.plans.star import publish_star
 from starmart.session import work_path
 from starmart.sources.csv import read_directory
 from starmart.sources.sinks import publish_tables as _publish_tables
@@ -445,3 +446,9 @@ def purchase_sequences(spark, base):
 def column_dependencies(spark, base):
     """Columns of the customer master that determine others, with at most 1% of exceptions."""
     return dependencies.column_dependencies(read_inputs(spark, base)["customers"])
+
+
+def publish_star_schema(spark, base):
+    """Publish clean sales with customers, products and a calendar whose keys are unique; the fact."""
+    t = read_inputs(spark, base)
+    return publish_star(t["sales"], t["customers"], t["products"], work_path(spark, "star"))
