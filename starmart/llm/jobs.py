@@ -110,6 +110,21 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return judge_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
 
 
+def label_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """(page_id, doc_id, quality, toxic): the labels of the document that each page shows.
+
+    The last part of the URL's path names the document: its number, with or without
+    ``.html``.  Pages whose URL names no labelled document are left out.
+    """
+    number = F.regexp_extract(path_of(F.col("url")), r"/([0-9]+)(\.html)?/?$", 1).try_cast("long")
+    return pages.select("page_id", number.alias("doc_id")).join(labels, "doc_id").select("page_id", "doc_id", "quality", "toxic")
+
+
+def page_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Quality labels by page."""
+    return label_pages(read_parquet_table(spark, base, "pages"), read_parquet_table(spark, base, "labels"))
+
+
 def passage_dedup(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of the rest."""
     cut = remove_repeats(read_parquet_table(spark, base, "documents")).select("doc_id", "deduplicated.*")
