@@ -2,14 +2,58 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import spread, stored
+from starmart.session import stored
 
 SEPARATOR = " > "
+COUNTS = "start int, category int, n long"
+
+
+def _next_purchases(owner: np.ndarray, day: np.ndarray, category: np.ndarray, n_customers: int, n_categories: int):
+    """Each customer's first moment, and for each category the moment of its next purchase after each moment.
+
+    Moments number the customers' order days, each customer's after a moment before all of them;
+    the last number stands for none.
+    """
+    span = int(day.max()) - int(day.min()) + 2
+    before = np.arange(n_customers, dtype=np.int64) * span
+    when = before[owner] + (day - day.min()) + 1
+    moments = np.unique(np.concatenate([before, when]))
+    none, later = len(moments), []
+    for c in range(n_categories):
+        bought = np.append(np.unique(when[category == c]), n_customers * span)
+        following = bought[np.searchsorted(bought, moments, side="right")]
+        later.append(np.append(np.where(following // span == moments // span, np.searchsorted(moments, following), none), none))
+    return np.searchsorted(moments, before), later
+
+
+def _extensions(batches: Iterator[pa.RecordBatch], sequences: list[tuple[int, ...]], n_categories: int) -> Iterator[pa.RecordBatch]:
+    """How many customers of each batch follow each of the sorted sequences and then buy each category."""
+    for batch in batches:
+        purchases = batch.column(0)
+        if not len(purchases):
+            continue
+        values, lengths = purchases.flatten(), np.diff(purchases.offsets.to_numpy())
+        day, category = (values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        first, later = _next_purchases(np.repeat(np.arange(len(lengths)), lengths), day, category, len(lengths), n_categories)
+        none, done, path, found = len(later[0]) - 1, [first], (), []
+        for s, sequence in enumerate(sequences):
+            # Neighbours share their beginnings, whose moments of completion are kept.
+            shared = next((i for i, (a, b) in enumerate(zip(path, sequence)) if a != b), min(len(path), len(sequence)))
+            del done[shared + 1:]
+            for c in sequence[shared:]:
+                reached = later[c][done[-1]]
+                done.append(reached[reached < none])
+            path = sequence
+            found += [(s, c, int(np.count_nonzero(later[c][done[-1]] < none))) for c in range(n_categories)]
+        start, c, n = zip(*found)
+        yield pa.record_batch([pa.array(start, pa.int32()), pa.array(c, pa.int32()), pa.array(n, pa.int64())], ["start", "category", "n"])
 
 
 def purchase_sequences(fact: DataFrame, min_share: float = 0.2) -> DataFrame:
@@ -20,36 +64,30 @@ def purchase_sequences(fact: DataFrame, min_share: float = 0.2) -> DataFrame:
     confidence); confidence is the share of those who followed the sequence without its last
     category.  Lines without a customer, category or date are left out.
 
-    Sequences grow by one category per step, and only frequent ones are carried on.  For each
-    customer and sequence the earliest day of completion is enough to extend it, so no
-    customer's history is searched twice, and days, not lines, bound what one customer holds.
+    Sequences grow by one category per pass over the customers' order days, and only frequent
+    ones are carried on.  A pass shuffles counts alone.  The driver holds the frequent
+    sequences, whose number depends on ``min_share`` and not on how many customers there are.
     """
     spark = fact.sparkSession
     bought = fact.select("customer_id", "category", F.to_date("order_date").alias("day")).dropna().distinct()
-    history = stored(bought.groupBy("customer_id", "category").agg(F.array_sort(F.collect_list("day")).alias("days")), "category-days")
-    least = min_share * history.select("customer_id").distinct().count()
-    grown = history.select("customer_id", F.array("category").alias("sequence"), F.col("days")[0].alias("done"))
-    steps, shorter = [], None
-    while True:
-        grown = stored(grown, "followed-sequences")
-        counts = grown.groupBy("sequence").agg(F.count(F.lit(1)).alias("n_customers")).filter(F.col("n_customers") >= least)
-        counts = stored(counts, "frequent-sequences")
-        if shorter is not None:
-            before = shorter.select(F.col("sequence").alias("start"), F.col("n_customers").alias("n_before"))
-            start = F.slice("sequence", 1, F.size("sequence") - 1)
-            steps.append(counts.withColumn("start", start).join(before, "start"))
-        if counts.isEmpty():
-            break
-        followed = grown.join(counts.select("sequence"), "sequence", "left_semi")
-        later = F.get(F.filter("days", lambda day: day > F.col("done")), 0)
-        grown = (
-            spread(followed, "customer_id", "sequence").join(history, "customer_id")
-            .select("customer_id", F.concat("sequence", F.array("category")).alias("sequence"), later.alias("done"))
-            .filter("done is not null")
-        )
-        shorter = counts
-    if not steps:
-        return spark.createDataFrame([], "sequence string, n_customers long, confidence double")
-    return reduce(DataFrame.unionByName, steps).select(
-        F.array_join("sequence", SEPARATOR).alias("sequence"), "n_customers", (F.col("n_customers") / F.col("n_before")).alias("confidence")
-    )
+    bought = stored(bought, "category-days")
+    least = min_share * bought.select("customer_id").distinct().count()
+    buyers = bought.groupBy("category").agg(F.count_distinct("customer_id").alias("n")).filter(F.col("n") >= least)
+    # No frequent sequence holds a category that is not frequent itself.
+    single = {r.category: r.n for r in buyers.collect()}
+    names = sorted(single)
+    found: list[tuple[str, int, float]] = []
+    if names:
+        codes = spark.createDataFrame(list(enumerate(names)), "code int, category string")
+        purchase = F.struct(F.unix_date("day").alias("day"), F.col("code").alias("category"))
+        customers = bought.join(F.broadcast(codes), "category").groupBy("customer_id").agg(F.collect_list(purchase).alias("purchases"))
+        customers = stored(customers.select("purchases"), "customer-purchases")
+    level = {(c,): single[name] for c, name in enumerate(names)}
+    while level:
+        sequences = sorted(level)
+        counted = customers.mapInArrow(lambda batches, s=sequences: _extensions(batches, s, len(names)), COUNTS)
+        frequent = counted.groupBy("start", "category").agg(F.sum("n").alias("n")).filter((F.col("n") > 0) & (F.col("n") >= least))
+        longer = {(*sequences[r.start], r.category): r.n for r in frequent.collect()}
+        found += [(SEPARATOR.join(names[c] for c in s), n, n / level[s[:-1]]) for s, n in longer.items()]
+        level = longer
+    return spark.createDataFrame(found, "sequence string, n_customers long, confidence double")
